@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.html import hrefs
 from tidemark.functions.text import table_name_of
+from tidemark.operators.cleaning import clean_observation_rows
 from tidemark.operators import mirror
 from tidemark.sources.delimited import lines_of_contents
 from tidemark.sources.json_documents import document_fields
@@ -288,3 +289,13 @@ def scan_json_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     JSON text, or the body in ``corrupt_record`` when it is not an object."""
     docs = read_table(spark, tables_dir, "population_docs").select("doc_id", "body")
     return document_fields(docs, ["data", "source"]).select("doc_id", "data", "source", "corrupt_record")
+
+
+def refresh_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned observation lines of the files landed now: removed files
+    contribute nothing and a changed file only its current lines, because
+    the lines are read from the final landed state rather than appended
+    run after run."""
+    lines = lines_of_contents(landed_contents(read_table(spark, tables_dir, "fetches")))
+    clean = clean_observation_rows(lines, keep=("source_url", "name"))
+    return clean.select("source_url", "name", "series_id", "year", "period", "value", "footnote_codes")
