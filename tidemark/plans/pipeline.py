@@ -1,0 +1,204 @@
+"""The layered pipeline: landed files in, raw, cleaned and answer tables
+out, layer after layer.
+
+Raw tables are written per landed file kind into *generation* folders named
+by a digest of the files that feed them. A table whose files did not change
+keeps its folder and is not touched; a changed or removed file gives its
+table a new generation, rebuilt from the files landed now, with its own
+stream progress. Nothing is appended twice and nothing is deleted: a small
+manifest names the current generation of every table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.text import table_name_of
+from tidemark.operators.cleaning import CURRENT_FILE, clean_lookup_rows, clean_series_rows, flat_population
+from tidemark.operators.lookups import LOOKUPS, code_label
+from tidemark.operators.ranking import top_with_ties, yearly_sums
+from tidemark.plans.acquisition import FetchReplay, landed_contents
+from tidemark.plans.answers import label_best_years
+from tidemark.sources.json_documents import document_fields
+from tidemark.sources.tables import read_table, table_path
+from tidemark.streaming.incremental import FactTables, read_clean_facts, run_clean_facts
+from tidemark.streaming.workspace import fresh_folder
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
+def landed_lines(files: DataFrame) -> DataFrame:
+    """Every data line of every landed file in a long form: ``table_name,
+    source_url, name, line, header, fields, raw_line``."""
+    lines = files.select(
+        "source_url", "name", table_name_of(F.col("name")).alias("table_name"),
+        F.split(F.decode("content", "UTF-8"), "\n", -1).alias("lines"),
+    )
+    n = F.size("lines")
+    body = F.when(F.get("lines", n - 1) == "", F.slice("lines", 1, n - 1)).otherwise(F.col("lines"))
+    header = F.transform(F.split(F.get(F.col("lines"), 0), "\t", -1), lambda h: F.trim(h))
+    return lines.select(
+        "table_name", "source_url", "name", header.alias("header"), F.posexplode(body).alias("idx", "raw_line")
+    ).filter(F.col("idx") > 0).select(
+        "table_name", "source_url", "name", (F.col("idx") + 1).alias("line"), "header",
+        F.split("raw_line", "\t", -1).alias("fields"), "raw_line",
+    )
+
+
+def table_generations(final: DataFrame) -> DataFrame:
+    """Digest of the landed files (directory, name and bytes) feeding each
+    raw table; it changes exactly when one of its files changes, appears or
+    goes away."""
+    named = final.withColumn("table_name", table_name_of(F.col("name")))
+    member = F.concat_ws("\u0001", "source_url", "name", F.coalesce("sha256", F.lit("")))
+    return named.groupBy("table_name").agg(
+        F.sha2(F.concat_ws("\u0002", F.array_sort(F.collect_list(member))), 256).alias("generation"),
+        F.countDistinct("name").alias("names"),
+    )
+
+
+def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list[tuple[str, str]]:
+    """Write one raw all-string table per landed file kind with lineage
+    columns; returns ``(table_name, path)`` of the current generations.
+
+    Fails when two file names map to the same table name."""
+    final = FetchReplay(fetches).final()
+    gens = table_generations(final).collect()
+    clashes = [g.table_name for g in gens if g.names > 1]
+    if clashes:
+        raise ValueError(f"file names collide on table names: {sorted(clashes)}")
+    # All lines are written once in long form, partitioned by table name;
+    # each raw table then reads only its own partition.
+    staged = f"{root}/raw/_lines/{uuid.uuid4().hex}"
+    landed_lines(landed_contents(fetches, prefix="")).write.partitionBy("table_name").parquet(staged)
+    lines = spark.read.parquet(staged)
+    headers = {}
+    for r in lines.select("table_name", "header").distinct().collect():
+        cols = headers.setdefault(r.table_name, [])
+        cols.extend(h for h in r.header if h not in cols and h != "")
+    written = []
+    for g in gens:
+        path = f"{root}/raw/{g.table_name}/generation={g.generation[:20]}"
+        written.append((g.table_name, path))
+        if _exists(spark, path):
+            continue
+        cols = headers.get(g.table_name, [])
+        rows = lines.filter(F.col("table_name") == g.table_name)
+        picked = [
+            F.when(F.array_position("header", c) > 0, F.get("fields", (F.array_position("header", c) - 1).cast("int"))).alias(c)
+            for c in cols
+        ]
+        rows.select(
+            *picked,
+            F.when(F.size("fields") != F.size("header"), F.col("raw_line")).alias("_rescued_data"),
+            F.col("name").alias("source_file"),
+            F.current_timestamp().alias("ingested_at"),
+        ).write.parquet(path)
+    manifest = spark.createDataFrame(written, "table_name string, path string").withColumn(
+        "written_at", F.current_timestamp()
+    )
+    manifest.coalesce(1).write.mode("append").parquet(f"{root}/raw/_manifest")
+    return written
+
+
+def write_population_raw(spark: SparkSession, docs: DataFrame, root: str) -> str:
+    """The API documents as one raw row each, with lineage."""
+    path = f"{root}/raw/population_raw"
+    raw = document_fields(docs, ["data", "source"]).select(
+        "doc_id", "data", "source", F.col("corrupt_record").alias("_rescued_data"),
+        F.col("source_url").alias("source_file"), F.current_timestamp().alias("ingested_at"),
+    )
+    raw.write.mode("overwrite").parquet(path)
+    return path
+
+
+def _count(spark: SparkSession, layer: str, table: str, path: str) -> DataFrame:
+    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.col("rows")
+    )
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed file (from the mirror's downloads) and every API
+    document as raw all-string tables with lineage, one table per file
+    kind; returns the row count of each table written."""
+    root = fresh_folder(spark, "raw_tables")
+    written = write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root)
+    pop = write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)
+    parts = [_count(spark, "raw", t, p) for t, p in written] + [_count(spark, "raw", "population_raw", pop)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_all_layers(
+    spark: SparkSession,
+    tables_dir: str,
+    first_year: int = 2013,
+    last_year: int = 2018,
+    series_id: str = "PXU850001300000001",
+    period: str = "Q01",
+) -> DataFrame:
+    """Run raw, cleaned and answer layers in order into a fresh folder and
+    return the row count of every table written."""
+    root = fresh_folder(spark, "all_layers")
+    counts = []
+
+    # Raw layer: landed files and API documents.
+    for t, p in write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root):
+        counts.append(("raw", t, p))
+    counts.append(("raw", "population_raw", write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)))
+
+    # Cleaned layer: facts incrementally, catalog and lookups replaced.
+    facts = FactTables(f"{root}/clean")
+    run_clean_facts(spark, table_path(tables_dir, "observations"), facts)
+    for name in ("pr_data_current", "pr_data_alldata"):
+        counts.append(("clean", name, facts.table(name)))
+    series_path = f"{root}/clean/pr_series"
+    clean_series_rows(read_table(spark, tables_dir, "series")).write.mode("overwrite").parquet(series_path)
+    counts.append(("clean", "pr_series", series_path))
+    lookup_paths = {}
+    for table in LOOKUPS:
+        path = f"{root}/clean/{table}"
+        clean_lookup_rows(read_table(spark, tables_dir, table)).write.mode("overwrite").parquet(path)
+        lookup_paths[table] = path
+        counts.append(("clean", table, path))
+    pop_path = f"{root}/clean/population"
+    flat_population(read_table(spark, tables_dir, "population_docs")).select(
+        "nation_id", "year", "nation", "population"
+    ).write.mode("overwrite").parquet(pop_path)
+    counts.append(("clean", "population", pop_path))
+
+    # Answer layer, read from the cleaned tables.
+    current = read_clean_facts(spark, facts).filter(F.col("source_file") == CURRENT_FILE)
+    winners = top_with_ties(yearly_sums(current)).drop("rows")
+    pairs = {t: code_label(spark.read.parquet(p), t) for t, p in lookup_paths.items()}
+    best = label_best_years(winners, spark.read.parquet(series_path), pairs, "sector_code")
+    best_path = f"{root}/answers/pr_data_best_year"
+    best.write.mode("overwrite").parquet(best_path)
+    counts.append(("answers", "pr_data_best_year", best_path))
+    pop = spark.read.parquet(pop_path)
+    stats_path = f"{root}/answers/population_stats"
+    pop.filter(F.col("year").between(first_year, last_year)).agg(
+        F.avg("population").alias("mean_population"), F.stddev_samp("population").alias("stddev_population")
+    ).write.mode("overwrite").parquet(stats_path)
+    counts.append(("answers", "population_stats", stats_path))
+    picked = current.filter((F.col("series_id") == series_id) & (F.col("period") == period))
+    joined = picked.join(pop.select(F.col("year").alias("p_year"), "population"), F.col("year") == F.col("p_year"), "left")
+    swp_path = f"{root}/answers/series_with_population"
+    joined.select(
+        "year", "value", F.coalesce(F.col("population").cast("string"), F.lit("not available")).alias("population")
+    ).orderBy("year").write.mode("overwrite").parquet(swp_path)
+    counts.append(("answers", "series_with_population", swp_path))
+
+    return reduce(DataFrame.unionByName, [_count(spark, layer, t, p) for layer, t, p in counts])
