@@ -140,3 +140,13 @@ def test_streaming_keyed_results_equal_batch(spark, scratch_dir):
     stateful._run(stateful.start_dedupe(src(), table, f"{scratch_dir}/p4"))
     stateful._run(stateful.start_dedupe(src(), table, f"{scratch_dir}/p4"))
     assert_frames_equal(spark.read.parquet(table).select(*raw.columns), raw.distinct())
+
+
+def test_replayed_batch_is_recorded_once(spark, scratch_dir):
+    log = ChangeLog(f"{scratch_dir}/log", ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    log.write_batch(first, 0)
+    log.write_batch(first.withColumn("v", F.col("v") * 100), 0)
+    log.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
+    got = {r.k: r.v for r in log.read(spark).collect()}
+    assert got == {"a": 5, "b": 2}

@@ -12,6 +12,7 @@ manifest names the current generation of every table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,13 @@ from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
 from tidemark.sources.json_documents import document_fields
-from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.tables import read_table, replace_table, table_path
 from tidemark.streaming.incremental import FactTables, read_clean_facts, run_clean_facts
 from tidemark.streaming.workspace import fresh_folder
 
+# Driver threads used to overlap independent table writes.
+WRITE_WORKERS = 8
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -69,6 +73,21 @@ def table_generations(final: DataFrame) -> DataFrame:
     )
 
 
+def _written_generations(spark: SparkSession, root: str) -> set[str]:
+    """Paths of raw table generations recorded in the manifest."""
+    if not _exists(spark, f"{root}/raw/_manifest"):
+        return set()
+    return {r.path for r in spark.read.parquet(f"{root}/raw/_manifest").select("path").distinct().collect()}
+
+
+def run_concurrently(jobs, workers: int = WRITE_WORKERS) -> None:
+    """Run independent Spark actions from a few driver threads so their
+    small jobs overlap on the cluster instead of queueing one by one."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
+
 def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list[tuple[str, str]]:
     """Write one raw all-string table per landed file kind with lineage
     columns; returns ``(table_name, path)`` of the current generations.
@@ -79,37 +98,38 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     clashes = [g.table_name for g in gens if g.names > 1]
     if clashes:
         raise ValueError(f"file names collide on table names: {sorted(clashes)}")
-    # All lines are written once in long form, partitioned by table name;
-    # each raw table then reads only its own partition.
-    staged = f"{root}/raw/_lines/{uuid.uuid4().hex}"
-    landed_lines(landed_contents(fetches, prefix="")).write.partitionBy("table_name").parquet(staged)
-    lines = spark.read.parquet(staged)
-    headers = {}
-    for r in lines.select("table_name", "header").distinct().collect():
-        cols = headers.setdefault(r.table_name, [])
-        cols.extend(h for h in r.header if h not in cols and h != "")
-    written = []
-    for g in gens:
-        path = f"{root}/raw/{g.table_name}/generation={g.generation[:20]}"
-        written.append((g.table_name, path))
-        if _exists(spark, path):
-            continue
-        cols = headers.get(g.table_name, [])
-        rows = lines.filter(F.col("table_name") == g.table_name)
-        picked = [
-            F.when(F.array_position("header", c) > 0, F.get("fields", (F.array_position("header", c) - 1).cast("int"))).alias(c)
-            for c in cols
-        ]
-        rows.select(
-            *picked,
-            F.when(F.size("fields") != F.size("header"), F.col("raw_line")).alias("_rescued_data"),
-            F.col("name").alias("source_file"),
-            F.current_timestamp().alias("ingested_at"),
-        ).write.parquet(path)
-    manifest = spark.createDataFrame(written, "table_name string, path string").withColumn(
-        "written_at", F.current_timestamp()
-    )
-    manifest.coalesce(1).write.mode("append").parquet(f"{root}/raw/_manifest")
+    written = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation[:20]}") for g in gens]
+    done = _written_generations(spark, root)
+    todo = [(t, p) for t, p in written if p not in done]
+    if todo:
+        # All lines are written once in long form, partitioned by table
+        # name; each raw table then reads only its own partition.
+        staged = f"{root}/raw/_lines/{uuid.uuid4().hex}"
+        landed_lines(landed_contents(fetches, prefix="")).write.partitionBy("table_name").parquet(staged)
+        lines = spark.read.parquet(staged)
+        headers: dict[str, list[str]] = {}
+        for r in lines.select("table_name", "header").distinct().collect():
+            cols = headers.setdefault(r.table_name, [])
+            cols.extend(h for h in r.header if h not in cols and h != "")
+
+        def writer(table: str, path: str):
+            def job():
+                rows = lines.filter(F.col("table_name") == table)
+                pos = {c: F.array_position("header", c) for c in headers.get(table, [])}
+                picked = [F.when(p > 0, F.get("fields", (p - 1).cast("int"))).alias(c) for c, p in pos.items()]
+                rows.select(
+                    *picked,
+                    F.when(F.size("fields") != F.size("header"), F.col("raw_line")).alias("_rescued_data"),
+                    F.col("name").alias("source_file"),
+                    F.current_timestamp().alias("ingested_at"),
+                ).write.parquet(path)
+            return job
+
+        run_concurrently([writer(t, p) for t, p in todo])
+        manifest = spark.createDataFrame(todo, "table_name string, path string").withColumn(
+            "written_at", F.current_timestamp()
+        )
+        manifest.coalesce(1).write.mode("append").parquet(f"{root}/raw/_manifest")
     return written
 
 
@@ -120,8 +140,7 @@ def write_population_raw(spark: SparkSession, docs: DataFrame, root: str) -> str
         "doc_id", "data", "source", F.col("corrupt_record").alias("_rescued_data"),
         F.col("source_url").alias("source_file"), F.current_timestamp().alias("ingested_at"),
     )
-    raw.write.mode("overwrite").parquet(path)
-    return path
+    return replace_table(raw, path)
 
 
 def _count(spark: SparkSession, layer: str, table: str, path: str) -> DataFrame:
@@ -165,19 +184,22 @@ def run_all_layers(
     for name in ("pr_data_current", "pr_data_alldata"):
         counts.append(("clean", name, facts.table(name)))
     series_path = f"{root}/clean/pr_series"
-    clean_series_rows(read_table(spark, tables_dir, "series")).write.mode("overwrite").parquet(series_path)
+    writes = [lambda: clean_series_rows(read_table(spark, tables_dir, "series")).write.parquet(series_path)]
     counts.append(("clean", "pr_series", series_path))
     lookup_paths = {}
     for table in LOOKUPS:
         path = f"{root}/clean/{table}"
-        clean_lookup_rows(read_table(spark, tables_dir, table)).write.mode("overwrite").parquet(path)
+        writes.append(lambda t=table, p=path: clean_lookup_rows(read_table(spark, tables_dir, t)).write.parquet(p))
         lookup_paths[table] = path
         counts.append(("clean", table, path))
     pop_path = f"{root}/clean/population"
-    flat_population(read_table(spark, tables_dir, "population_docs")).select(
-        "nation_id", "year", "nation", "population"
-    ).write.mode("overwrite").parquet(pop_path)
+    writes.append(
+        lambda: flat_population(read_table(spark, tables_dir, "population_docs"))
+        .select("nation_id", "year", "nation", "population")
+        .write.parquet(pop_path)
+    )
     counts.append(("clean", "population", pop_path))
+    run_concurrently(writes)
 
     # Answer layer, read from the cleaned tables.
     current = read_clean_facts(spark, facts).filter(F.col("source_file") == CURRENT_FILE)
@@ -185,20 +207,20 @@ def run_all_layers(
     pairs = {t: code_label(spark.read.parquet(p), t) for t, p in lookup_paths.items()}
     best = label_best_years(winners, spark.read.parquet(series_path), pairs, "sector_code")
     best_path = f"{root}/answers/pr_data_best_year"
-    best.write.mode("overwrite").parquet(best_path)
+    best_path = replace_table(best, best_path)
     counts.append(("answers", "pr_data_best_year", best_path))
     pop = spark.read.parquet(pop_path)
     stats_path = f"{root}/answers/population_stats"
-    pop.filter(F.col("year").between(first_year, last_year)).agg(
+    stats_path = replace_table(pop.filter(F.col("year").between(first_year, last_year)).agg(
         F.avg("population").alias("mean_population"), F.stddev_samp("population").alias("stddev_population")
-    ).write.mode("overwrite").parquet(stats_path)
+    ), stats_path)
     counts.append(("answers", "population_stats", stats_path))
     picked = current.filter((F.col("series_id") == series_id) & (F.col("period") == period))
     joined = picked.join(pop.select(F.col("year").alias("p_year"), "population"), F.col("year") == F.col("p_year"), "left")
     swp_path = f"{root}/answers/series_with_population"
-    joined.select(
+    swp_path = replace_table(joined.select(
         "year", "value", F.coalesce(F.col("population").cast("string"), F.lit("not available")).alias("population")
-    ).orderBy("year").write.mode("overwrite").parquet(swp_path)
+    ).orderBy("year"), swp_path)
     counts.append(("answers", "series_with_population", swp_path))
 
     return reduce(DataFrame.unionByName, [_count(spark, layer, t, p) for layer, t, p in counts])

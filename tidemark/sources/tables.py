@@ -7,7 +7,10 @@ run against shared storage with no metastore.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,13 +24,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with the batch result ``df``.
 
-    If ``df`` reads the table it replaces, its lineage must be cut first
-    (see :func:`materialize`), otherwise Spark would read files it is
-    deleting."""
-    df.write.mode("overwrite").parquet(path)
+    Each run writes a new ``version=<n>`` folder and readers take the
+    highest version (:func:`read_output`), so a replacement never deletes
+    files an earlier run wrote and a reader never sees a half-written table.
+    Returns the folder written."""
+    folder = f"{path.rstrip('/')}/version={time.time_ns():020d}"
+    df.write.parquet(folder)
+    return folder
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -36,8 +42,10 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a table written by one of the sinks."""
-    return spark.read.parquet(path)
+    """The current version of a table written by :func:`replace_table`."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == latest).drop("version")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,20 +1,25 @@
 """A keyed result table kept current by a stream.
 
-Each micro-batch writes the rows it changed into its own folder
-``batch_id=<n>``, overwriting that folder if the batch is retried, so a
-replayed batch can never be counted twice. Readers take, per key, the row
-of the highest batch. Compaction (``compact``) folds the log into one
-snapshot whenever convenient; it is an ordinary batch job.
+Each micro-batch writes the rows it changed into a fresh attempt folder and
+then records ``(batch_id, folder)`` in an append-only commit list. A batch
+that is replayed after a restart finds its commit and writes nothing, so a
+row is never counted twice; an attempt that died before its commit is never
+read. Readers take, per key, the row of the highest committed batch.
+:meth:`ChangeLog.compact` folds the log into one snapshot as a batch job.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_by_key
+from tidemark.sources.tables import replace_table
+
+COMMIT_SCHEMA = "batch_id bigint, folder string"
 
 
 class ChangeLog:
@@ -22,25 +27,47 @@ class ChangeLog:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return spark.createDataFrame([], COMMIT_SCHEMA)
+            raise
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        if self.commits(spark).filter(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        folder = f"{self.path}/attempts/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        spark.createDataFrame([(batch_id, folder)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commits_path
+        )
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        folders = [r.folder for r in self.commits(spark).groupBy("batch_id").agg(F.min("folder").alias("folder")).collect()]
+        if not folders:
+            if schema is None:
+                raise FileNotFoundError(f"no committed batch under {self.path}")
+            return spark.createDataFrame([], schema)
+        log = spark.read.parquet(*folders)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        return latest_by_key(log, self.keys, ["batch_id"], values).drop("batch_id")
+        return latest_by_key(log, self.keys, ["batch_id"], values)
 
-    def compact(self, spark: SparkSession, target: str) -> None:
-        """Write the current table as one snapshot at ``target``."""
-        self.read(spark).write.mode("overwrite").parquet(target)
+    def compact(self, spark: SparkSession, target: str) -> str:
+        """Write the current table as one snapshot version at ``target``."""
+        return replace_table(self.read(spark), target)
 
 
 def upsert_sink(log: ChangeLog):
-    """A ``foreachBatch`` function appending each batch's changed rows."""
+    """A ``foreachBatch`` function recording each batch's changed rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)
 
     return sink
-
-

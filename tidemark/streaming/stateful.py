@@ -85,20 +85,28 @@ def start_dedupe(stream: DataFrame, table: str, progress: str, available_now: bo
 def streaming_yearly_sums_job(spark: SparkSession, source: str, root: str) -> DataFrame:
     log = ChangeLog(f"{root}/yearly_sums", ["series_id", "year"])
     _run(start_yearly_sums(raw_stream(spark, source), log, f"{root}/_progress/yearly_sums"))
-    return log.read(spark).select("series_id", "year", "value_sum", "rows")
+    return log.read(spark, "series_id string, year int, batch_id bigint, value_sum double, rows bigint").select(
+        "series_id", "year", "value_sum", "rows"
+    )
 
 
 def streaming_latest_revision_job(spark: SparkSession, source: str, root: str) -> DataFrame:
     key = ["source_file", "series_id", "year", "period"]
     log = ChangeLog(f"{root}/latest_revision", key)
     _run(start_latest_revision(raw_stream(spark, source), log, f"{root}/_progress/latest_revision"))
-    return log.read(spark).select(*key, "value", "footnote_codes", "ingested_at", "revisions")
+    empty = (
+        "source_file string, series_id string, year int, period string, batch_id bigint, value double, "
+        "footnote_codes string, ingested_at timestamp, revisions bigint"
+    )
+    return log.read(spark, empty).select(*key, "value", "footnote_codes", "ingested_at", "revisions")
 
 
 def daily_landing_counts_job(spark: SparkSession, source: str, root: str) -> DataFrame:
     log = ChangeLog(f"{root}/daily_parts", ["source_file", "window_start", "series"])
     _run(start_daily_landing_parts(raw_stream(spark, source), log, f"{root}/_progress/daily_parts"))
-    return daily_counts_of(log.read(spark))
+    return daily_counts_of(
+        log.read(spark, "source_file string, window_start timestamp, series string, batch_id bigint, lines bigint")
+    )
 
 
 def stream_dedupe_job(spark: SparkSession, source: str, root: str) -> DataFrame:
