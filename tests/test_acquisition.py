@@ -197,3 +197,36 @@ def test_json_documents_by_python_json(spark, dataset):
         if ok:
             last[d.source_url] = value
         assert actions[d.doc_id] == expected, d.doc_id
+
+
+def test_landing_writes_the_final_state_once(spark, sf0001, scratch_dir):
+    import os
+
+    report = acquisition.land_final_state(spark, sf0001, scratch_dir).collect()
+    state = {(r.source_url, r.name): r for r in acquisition.mirror_state(spark, sf0001).collect()}
+    targets = {
+        r.source_url: r.target_path.strip(" ").lstrip("/")
+        for r in spark.read.parquet(f"{sf0001}/sources.parquet").collect()
+        if r.source_type == "website" and r.target_path is not None
+    }
+    expected = {(url, name) for url, name in state if url in targets}
+    assert {r.action for r in report} <= {"new", "rejected"}
+    assert len(report) == len(expected)
+    for (url, name), r in state.items():
+        if url in targets and "/" not in name and name not in (".", ".."):
+            path = os.path.join(scratch_dir, targets[url], name)
+            with open(path, "rb") as fh:
+                data = fh.read()
+            assert hashlib.sha256(data).hexdigest() == r.sha256 or (r.sha256 is None and data == b"")
+    again = acquisition.land_final_state(spark, sf0001, scratch_dir).collect()
+    assert {r.action for r in again} <= {"unchanged", "rejected"}
+
+
+def test_file_sink_rejects_unsafe_names(spark, scratch_dir):
+    from tidemark.sources.landing import write_files
+
+    # made-up file rows for the test, two with names that must never be written
+    rows = [(scratch_dir, "ok.txt", b"abc"), (scratch_dir, "../escape", b"x"), (scratch_dir, "..", b"y")]
+    got = {r.name: r.action for r in write_files(spark.createDataFrame(rows, "target_dir string, name string, content binary")).collect()}
+    assert got == {"ok.txt": "new", "../escape": "rejected", "..": "rejected"}
+    assert open(f"{scratch_dir}/ok.txt", "rb").read() == b"abc"

@@ -17,6 +17,7 @@ from tidemark.operators.cleaning import clean_observation_rows
 from tidemark.operators import mirror
 from tidemark.sources.delimited import lines_of_contents
 from tidemark.sources.json_documents import document_fields
+from tidemark.sources.landing import write_files
 from tidemark.sources.tables import read_table
 
 
@@ -299,3 +300,26 @@ def refresh_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_of_contents(landed_contents(read_table(spark, tables_dir, "fetches")))
     clean = clean_observation_rows(lines, keep=("source_url", "name"))
     return clean.select("source_url", "name", "series_id", "year", "period", "value", "footnote_codes")
+
+
+def land_final_state(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Write the landed state of every mirrored directory under ``root``
+    followed by the trimmed target path of its website source: new and
+    changed files byte for byte, files already in place untouched, unsafe
+    names rejected. All comparisons finish in earlier stages (shuffles of
+    digests) before the write stage runs; the report is lazy and writes
+    when evaluated."""
+    fetches = read_table(spark, tables_dir, "fetches")
+    contents = landed_contents(fetches, prefix="")
+    targets = (
+        routed_sources(read_table(spark, tables_dir, "sources"))
+        .filter((F.col("route") == "website") & F.col("target_path").isNotNull())
+        .select("source_url", F.trim("target_path").alias("target_path"))
+        .distinct()
+    )
+    files = contents.join(targets, "source_url").select(
+        F.concat(F.lit(root.rstrip("/")), F.lit("/"), F.regexp_replace("target_path", "^/+", "")).alias("target_dir"),
+        "name",
+        "content",
+    )
+    return write_files(files)
