@@ -230,3 +230,35 @@ def test_file_sink_rejects_unsafe_names(spark, scratch_dir):
     got = {r.name: r.action for r in write_files(spark.createDataFrame(rows, "target_dir string, name string, content binary")).collect()}
     assert got == {"ok.txt": "new", "../escape": "rejected", "..": "rejected"}
     assert open(f"{scratch_dir}/ok.txt", "rb").read() == b"abc"
+
+
+def test_ingestion_lands_files_and_fails_on_unknown_types(spark, sf0001, scratch_dir):
+    import os
+
+    with pytest.raises(ValueError, match="unknown type"):
+        acquisition.run_ingestion(spark, sf0001, scratch_dir)
+    report = spark.read.parquet(f"{scratch_dir}/_reports/sources").collect()
+    assert any(r.route == "error" for r in report)
+    landed = spark.read.parquet(f"{scratch_dir}/_reports/landing").collect()
+    assert landed and {r.action for r in landed} <= {"new", "rejected"}
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{sf0001}/population_docs.parquet").collect()}
+    actions = {r.doc_id: r.action for r in acquisition.snapshot_api_document(spark, sf0001).collect()}
+    for r in spark.read.parquet(f"{sf0001}/sources.parquet").collect():
+        if r.source_type == "api" and r.target_path:
+            path = os.path.join(scratch_dir, r.target_path.strip(" ").lstrip("/"))
+            mine = [d for d in docs.values() if d.source_url == r.source_url and actions[d.doc_id] in ("new", "changed")]
+            if mine:
+                last = max(mine, key=lambda d: (d.fetched_at, d.doc_id))
+                assert open(path, encoding="utf-8").read() == last.body
+
+
+def test_register_table_keeps_comment_and_properties(spark, scratch_dir):
+    from tidemark.sources.tables import register_table
+
+    path = f"{scratch_dir}/t"
+    spark.createDataFrame([(1, "a")], "`odd name,(x)=` int, b string").write.parquet(path)
+    name = register_table(spark, "answers", "odd_table", path, "made-up table for the test", {"layer": "answers"})
+    assert spark.table(name).count() == 1
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert info.get("Comment") == "made-up table for the test"
+    assert "layer" in info.get("Table Properties", "")

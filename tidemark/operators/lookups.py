@@ -7,6 +7,8 @@ bound the join falls back to a shuffle join chosen by Spark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_each_if_small(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several tables with one Spark job: the
+    bounded counts of all tables are computed together."""
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    if not parts:
+        return {}
+    counts = {r.t: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
+    return {name: F.broadcast(df) if counts[name] <= max_rows else df for name, df in tables.items()}
+
+
 def code_label(raw_lookup: DataFrame, table: str) -> DataFrame:
     """Cleaned ``(code, label)`` pairs of one lookup table, repeats kept."""
     code, label = LOOKUPS[table]
@@ -43,12 +58,24 @@ def code_label(raw_lookup: DataFrame, table: str) -> DataFrame:
     )
 
 
+def attach_labels(df: DataFrame, pairs: dict[str, DataFrame], joins: list[tuple[str, str, str]]) -> DataFrame:
+    """Attach several labels: ``joins`` lists ``(lookup table, left key,
+    label name)``. The lookups' sizes are checked together in one job."""
+    sized = broadcast_each_if_small({t: pairs[t] for t, _, _ in joins})
+    for table, key, label in joins:
+        df = attach_label(df, sized[table], key, label, checked=True)
+    return df
+
+
 def attach_label(
-    df: DataFrame, pairs: DataFrame, left_key: str, label_name: str, max_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame, pairs: DataFrame, left_key: str, label_name: str, checked: bool = False,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join ``df`` to a ``(code, label)`` lookup on ``df[left_key] ==
-    code``. A miss gives a NULL label; a repeated code repeats the row."""
+    code``. A miss gives a NULL label; a repeated code repeats the row.
+    With ``checked``, ``pairs`` has already been through a size check."""
     right = pairs.select(F.col("code").alias(f"__code_{label_name}"), F.col("label").alias(label_name))
-    right = broadcast_if_small(right, max_rows)
+    if not checked:
+        right = broadcast_if_small(right, max_rows)
     joined = df.join(right, F.col(left_key) == F.col(f"__code_{label_name}"), "left")
     return joined.drop(f"__code_{label_name}")

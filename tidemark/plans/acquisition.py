@@ -18,7 +18,7 @@ from tidemark.operators import mirror
 from tidemark.sources.delimited import lines_of_contents
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.landing import write_files
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, replace_table
 
 
 # ----------------------------------------------------------------- listings
@@ -323,3 +323,43 @@ def land_final_state(spark: SparkSession, tables_dir: str, root: str) -> DataFra
         "content",
     )
     return write_files(files)
+
+
+def land_api_documents(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Write the body of each API source's last new or changed document, as
+    received, to ``root`` followed by the source's target file. Invalid
+    documents never land; unchanged ones leave the file as it is."""
+    docs = read_table(spark, tables_dir, "population_docs")
+    actions = snapshot_api_document(spark, tables_dir).filter(F.col("action").isin("new", "changed"))
+    landed = docs.join(actions.select("doc_id"), "doc_id").groupBy("source_url").agg(
+        F.max(F.struct("fetched_at", "doc_id", "body")).alias("w")
+    )
+    targets = (
+        routed_sources(read_table(spark, tables_dir, "sources"))
+        .filter((F.col("route") == "api") & F.col("target_path").isNotNull())
+        .select("source_url", F.trim("target_path").alias("target_path"))
+        .distinct()
+    )
+    path = F.regexp_replace("target_path", "^/+", "")
+    files = landed.join(targets, "source_url").select(
+        F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_extract(path, r"^(.*)/[^/]*$", 1)).alias("target_dir"),
+        F.regexp_extract(path, r"([^/]*)$", 1).alias("name"),
+        F.encode(F.col("w.body"), "UTF-8").alias("content"),
+    )
+    return write_files(files)
+
+
+def run_ingestion(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Acquisition entry point: route every source, mirror the website
+    sources and land the API documents under ``root``, and return the
+    routing report with the landing outcomes. Sources of an unknown type
+    fail the run after the report is written to ``root/_reports``."""
+    report = ingest_sources(spark, tables_dir)
+    report_path = replace_table(report, f"{root.rstrip('/')}/_reports/sources")
+    outcomes = land_final_state(spark, tables_dir, root).unionByName(land_api_documents(spark, tables_dir, root))
+    written = replace_table(outcomes, f"{root.rstrip('/')}/_reports/landing")
+    errors = spark.read.parquet(report_path).filter(F.col("route") == "error").collect()
+    if errors:
+        listed = ", ".join(f"{r.source_type!r} {r.source_url}" for r in errors)
+        raise ValueError(f"sources of unknown type: {listed}")
+    return spark.read.parquet(written)

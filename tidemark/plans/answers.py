@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import ALLDATA_FILE, CURRENT_FILE, clean_observation_rows
-from tidemark.operators.lookups import attach_label
+from tidemark.operators.lookups import attach_labels
 from tidemark.operators.ranking import rank_in_series, top_with_ties
 from tidemark.operators.ranking import yearly_sums as sum_by_year
 from tidemark.plans import inputs
@@ -30,12 +30,14 @@ def label_best_years(
     seasonal get a default text."""
     catalog = series.select("series_id", *inputs.SERIES_CODE_COLUMNS)
     df = winners.join(catalog, "series_id", "left")
-    df = attach_label(df, pairs["px_sector"], "sector_code", "sector_name")
-    df = attach_label(df, pairs["px_measure"], "measure_code", "measure_text")
-    df = attach_label(df, pairs["px_class"], "class_code", "class_text")
-    df = attach_label(df, pairs["px_duration"], "duration_code", "duration_text")
-    df = attach_label(df, pairs["px_footnote"], "footnote_codes", "footnote_text")
-    df = attach_label(df, pairs["px_seasonal"], seasonal_key, "seasonal_text")
+    df = attach_labels(df, pairs, [
+        ("px_sector", "sector_code", "sector_name"),
+        ("px_measure", "measure_code", "measure_text"),
+        ("px_class", "class_code", "class_text"),
+        ("px_duration", "duration_code", "duration_text"),
+        ("px_footnote", "footnote_codes", "footnote_text"),
+        ("px_seasonal", seasonal_key, "seasonal_text"),
+    ])
     return df.select(
         "series_id",
         F.col("year").alias("best_year"),
@@ -160,12 +162,14 @@ def label_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current series catalog with each code replaced by its label."""
     pairs = inputs.all_lookup_pairs(spark, tables_dir)
     df = merge_series_catalog(spark, tables_dir)
-    df = attach_label(df, pairs["px_sector"], "sector_code", "sector_name")
-    df = attach_label(df, pairs["px_measure"], "measure_code", "measure_text")
-    df = attach_label(df, pairs["px_class"], "class_code", "class_text")
-    df = attach_label(df, pairs["px_duration"], "duration_code", "duration_text")
-    df = attach_label(df, pairs["px_footnote"], "footnote_codes", "footnote_text")
-    df = attach_label(df, pairs["px_seasonal"], "seasonal_code", "seasonal_text")
+    df = attach_labels(df, pairs, [
+        ("px_sector", "sector_code", "sector_name"),
+        ("px_measure", "measure_code", "measure_text"),
+        ("px_class", "class_code", "class_text"),
+        ("px_duration", "duration_code", "duration_text"),
+        ("px_footnote", "footnote_codes", "footnote_text"),
+        ("px_seasonal", "seasonal_code", "seasonal_text"),
+    ])
     return df.select(
         "series_id", "series_title", "sector_name", "measure_text", "class_text",
         "duration_text", "footnote_text", "seasonal_text",

@@ -25,13 +25,25 @@ from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
 from tidemark.sources.json_documents import document_fields
-from tidemark.sources.tables import read_table, replace_table, table_path
+from tidemark.sources.tables import read_table, register_table, replace_table, table_path
 from tidemark.streaming.incremental import FactTables, read_clean_facts, run_clean_facts
 from tidemark.streaming.workspace import fresh_folder
 
 # Driver threads used to overlap independent table writes.
 WRITE_WORKERS = 8
 
+# Catalog comments of the tables the pipeline writes.
+TABLE_COMMENTS = {
+    "population_raw": "API population documents as received, one row each, with lineage",
+    "pr_data_current": "Cleaned, typed observations of the current data file",
+    "pr_data_alldata": "Cleaned, typed observations of the full-history data file",
+    "pr_series": "Cleaned series catalog, every landing kept",
+    "population": "One typed row per population record",
+    "pr_data_best_year": "Best year(s) per series with readable labels",
+    "population_stats": "Mean and sample standard deviation of population over a year range",
+    "series_with_population": "One series and period by year beside that year's population",
+}
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -223,4 +235,6 @@ def run_all_layers(
     ).orderBy("year"), swp_path)
     counts.append(("answers", "series_with_population", swp_path))
 
+    for layer, t, p in counts:
+        register_table(spark, layer, t, p, TABLE_COMMENTS.get(t, f"{layer} table {t}"), {"layer": layer})
     return reduce(DataFrame.unionByName, [_count(spark, layer, t, p) for layer, t, p in counts])

@@ -69,3 +69,32 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def register_table(
+    spark: SparkSession,
+    layer: str,
+    name: str,
+    path: str,
+    comment: str = "",
+    properties: dict[str, str] | None = None,
+) -> str:
+    """Register the Parquet table at ``path`` in the session catalog as
+    ``<layer>.<name>`` with a comment and table properties; an existing
+    registration is replaced. Names are back-quoted, so odd characters are
+    safe. Returns the qualified name."""
+    def q(s: str) -> str:
+        return "`" + s.replace("`", "``") + "`"
+
+    def lit(s: str) -> str:
+        return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(layer)}")
+    qualified = f"{q(layer)}.{q(name)}"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    props = ", ".join(f"{lit(k)} = {lit(v)}" for k, v in (properties or {}).items())
+    spark.sql(
+        f"CREATE TABLE {qualified} USING parquet LOCATION {lit(path)} COMMENT {lit(comment)}"
+        + (f" TBLPROPERTIES ({props})" if props else "")
+    )
+    return f"{layer}.{name}"
