@@ -154,3 +154,25 @@ def unlabeled_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct()
     missing = used.join(broadcast_if_small(labelled), ["code_kind", "code"], "left_anti")
     return missing.groupBy("code_kind", "code").agg(F.countDistinct("series_id").alias("series_count"))
+
+
+def lookup_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup codes that occur in more than one row after trimming, with
+    how many raw spellings and distinct labels they have. Each such code
+    repeats the rows it labels in every label join."""
+    parts = []
+    for table, (code, label) in LOOKUPS.items():
+        raw = read_table(spark, tables_dir, table)
+        parts.append(raw.select(
+            F.lit(table).alias("lookup"),
+            F.col(f"`{code}`").alias("raw_code"),
+            trim_spaces(code).alias("code"),
+            trim_spaces(label).alias("label"),
+        ))
+    rows = reduce(DataFrame.unionByName, parts)
+    grouped = rows.groupBy("lookup", "code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("raw_code").alias("spellings"),
+        F.countDistinct("label").alias("labels"),
+    )
+    return grouped.filter(F.col("rows") > 1)

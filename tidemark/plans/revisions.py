@@ -184,3 +184,34 @@ def series_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         "source_file", "series_id", "rows", (F.col("rows") / F.col("__total")).cast("double").alias("share")
     )
+
+
+# Quarter periods and their number within a year.
+QUARTERS = {"Q01": 1, "Q02": 2, "Q03": 3, "Q04": 4}
+
+
+def series_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters missing inside each series' first-to-last quarter span in
+    the current file, to flag incomplete series before years are ranked.
+
+    Only the quarter periods Q01 to Q04 count (the annual Q05 figure does
+    not). Distinct quarters are found per series first, map-side, so the
+    per-series step sees at most one row per quarter."""
+    quarter = F.coalesce(*[F.when(F.col("period") == p, F.lit(n)) for p, n in QUARTERS.items()])
+    obs = inputs.clean_current(spark, tables_dir).select(
+        "series_id", (F.col("year").cast("bigint") * 4 + quarter - 1).alias("q")
+    ).filter(F.col("q").isNotNull())
+    distinct = obs.groupBy("series_id", "q").agg(F.count(F.lit(1)).alias("n"))
+    per = distinct.groupBy("series_id").agg(
+        F.min("q").alias("first"), F.max("q").alias("last"), F.count(F.lit(1)).alias("quarters"), F.sum("n").alias("rows")
+    )
+    return per.select(
+        "series_id",
+        F.floor(F.col("first") / 4).cast("int").alias("first_year"),
+        (F.col("first") % 4 + 1).cast("int").alias("first_quarter"),
+        F.floor(F.col("last") / 4).cast("int").alias("last_year"),
+        (F.col("last") % 4 + 1).cast("int").alias("last_quarter"),
+        "quarters",
+        (F.col("last") - F.col("first") + 1 - F.col("quarters")).alias("missing_quarters"),
+        F.col("rows").cast("bigint").alias("rows"),
+    )
