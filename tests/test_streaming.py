@@ -150,3 +150,14 @@ def test_replayed_batch_is_recorded_once(spark, scratch_dir):
     log.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
     got = {r.k: r.v for r in log.read(spark).collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_dedupe_keeps_lines_differing_in_microseconds(spark, scratch_dir):
+    base = dt.datetime(2024, 1, 1, 6, 0, 0, 1)
+    rows = [("S", "2020", "Q01", "1", None, CUR, base), ("S", "2020", "Q01", "1", None, CUR, base + dt.timedelta(microseconds=1)),
+            ("S", "2020", "Q01", "1", None, CUR, base), (None, None, None, None, None, CUR, base)]
+    src = f"{scratch_dir}/src"
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(src)
+    table = f"{scratch_dir}/distinct"
+    stateful._run(stateful.start_dedupe(stateful.raw_stream(spark, src), table, f"{scratch_dir}/p"))
+    assert spark.read.parquet(table).count() == 3

@@ -22,11 +22,13 @@ from tidemark.sources.tables import read_table, replace_table
 
 
 # ----------------------------------------------------------------- listings
-def links_of(listings: DataFrame) -> DataFrame:
-    """Every non-empty anchor href of every page, numbered per page."""
+def links_of(listings: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every non-empty anchor href of every page, numbered per page. The
+    ``carry`` columns of the page ride along through the explode, so no
+    join back to the pages is needed."""
     return listings.select(
-        "page_id", F.posexplode(hrefs(F.col("html"))).alias("pos", "href")
-    ).select("page_id", F.col("pos").cast("int").alias("pos"), "href")
+        "page_id", *carry, F.posexplode(hrefs(F.col("html"))).alias("pos", "href")
+    ).select("page_id", *carry, F.col("pos").cast("int").alias("pos"), "href")
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def files_of(listings: DataFrame) -> DataFrame:
     """File names a mirror must fetch, from pages with status 200: hrefs
     under the listing's own path that are not directories."""
     ok = listings.filter(F.col("status") == 200)
-    links = links_of(ok).join(ok.select("page_id", "run_id", "listing_url"), "page_id")
+    links = links_of(ok, carry=("run_id", "listing_url"))
     prefix = url_path(F.col("listing_url"))
     kept = links.filter(
         (F.length(prefix) > 0) & F.col("href").startswith(prefix) & ~F.col("href").endswith("/")

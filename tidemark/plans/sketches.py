@@ -82,12 +82,12 @@ def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = yearly_sums(inputs.clean_alldata(spark, tables_dir)).filter(F.col("value_sum").isNotNull())
     fit = sums.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("points"),
-        F.countDistinct("year").alias("years"),
         F.regr_slope("value_sum", "year").alias("slope"),
         F.regr_intercept("value_sum", "year").alias("intercept"),
         (F.max("year") + 1).alias("next_year"),
     )
-    return fit.filter((F.col("points") >= 3) & (F.col("years") >= 2)).select(
+    # Sums are per year, so three points always span at least two years.
+    return fit.filter(F.col("points") >= 3).select(
         "series_id", "points", "slope", "intercept", F.col("next_year").cast("int").alias("next_year"),
         (F.col("intercept") + F.col("slope") * F.col("next_year")).alias("forecast"),
     )

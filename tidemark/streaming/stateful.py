@@ -11,7 +11,7 @@ set: a row is never dropped for arriving late. For large key spaces set
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import trim_spaces
@@ -73,10 +73,20 @@ def daily_counts_of(parts: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: list[Column]) -> Column:
+    """32-byte SHA-256 of a row's values, taken over their JSON form: NULL
+    is distinct from every text and field boundaries cannot shift. Pass
+    timestamps as epoch microseconds; JSON prints them to milliseconds."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def start_dedupe(stream: DataFrame, table: str, progress: str, available_now: bool = True):
     """Raw lines with exact repeats dropped, across batches and restarts;
-    all seven columns take part, NULL equal to NULL."""
-    distinct = stream.select(*RAW_COLUMNS).dropDuplicates(list(RAW_COLUMNS))
+    all seven columns take part, NULL equal to NULL. The state keeps only a
+    32-byte digest per distinct line, not the line."""
+    parts = [F.col(c) for c in RAW_COLUMNS if c != "ingested_at"] + [F.unix_micros("ingested_at").alias("ingested_at")]
+    keyed = stream.select(*RAW_COLUMNS).withColumn("__digest", row_digest(parts))
+    distinct = keyed.dropDuplicates(["__digest"]).drop("__digest")
     w = distinct.writeStream.format("parquet").option("path", table).option("checkpointLocation", progress)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
