@@ -15,6 +15,7 @@ from tidemark.functions.html import hrefs
 from tidemark.functions.text import table_name_of
 from tidemark.operators.cleaning import clean_observation_rows
 from tidemark.operators import mirror
+from tidemark.operators.lookups import broadcast_if_small
 from tidemark.sources.delimited import lines_of_contents
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.landing import write_files
@@ -106,7 +107,10 @@ class FetchReplay:
 
     def __init__(self, fetches: DataFrame):
         self.files = fetch_digests(fetches)
-        self.runs = fetch_runs(fetches)
+        # One row per run: joins on the run id ship this table to the files
+        # (after a size check), so a run holding most of the files is never
+        # gathered into one task by a shuffle on its id.
+        self.runs = broadcast_if_small(fetch_runs(fetches))
         good = self.files.filter(F.col("status") == 200)
         self.state = mirror.landed_state(good, self.runs)
         self.changes = mirror.classify(good, self.runs, self.state)
@@ -185,7 +189,7 @@ def listing_runs(listings: DataFrame, fetches: DataFrame):
         F.struct("started", "page_id").alias("started"),
         ((F.col("status") == 200) & (F.coalesce("listed", F.lit(0)) > 0) & (F.col("listed") == F.col("fetched"))).alias("ok"),
     )
-    ordered = mirror.order_runs(runs)
+    ordered = broadcast_if_small(mirror.order_runs(runs))
     run_files = per_name.filter(F.col("n") > 0).join(ordered.select("run_id", "source_url"), "run_id").select(
         "run_id", "source_url", "name", "w.fetched_at", "w.fetch_order", "w.sha256", "w.bytes"
     )
