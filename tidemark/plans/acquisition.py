@@ -260,10 +260,11 @@ def ingest_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- file scans
-def landed_contents(fetches: DataFrame, prefix: str = "px.data.") -> DataFrame:
+def landed_contents(fetches: DataFrame, prefix: str = "px.data.", final: DataFrame | None = None) -> DataFrame:
     """Landed files whose name starts with ``prefix``, with the content of
-    the download that landed them: ``source_url, name, content``."""
-    final = FetchReplay(fetches).final().filter(F.col("name").startswith(prefix))
+    the download that landed them: ``source_url, name, content``. ``final``
+    is the replayed landed state if it was already computed."""
+    final = (FetchReplay(fetches).final() if final is None else final).filter(F.col("name").startswith(prefix))
     good = fetches.filter(F.col("status") == 200).select(
         "run_id", "name", F.struct("fetched_at", "fetch_id").alias("o"), "content"
     )

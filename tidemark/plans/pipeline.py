@@ -105,7 +105,9 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     columns; returns ``(table_name, path)`` of the current generations.
 
     Fails when two file names map to the same table name."""
-    final = FetchReplay(fetches).final()
+    # The landed state is small (one row per file); it is kept for the
+    # generations and the content join instead of being replayed twice.
+    final = FetchReplay(fetches).final().persist()
     gens = table_generations(final).collect()
     clashes = [g.table_name for g in gens if g.names > 1]
     if clashes:
@@ -117,7 +119,7 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
         # All lines are written once in long form, partitioned by table
         # name; each raw table then reads only its own partition.
         staged = f"{root}/raw/_lines/{uuid.uuid4().hex}"
-        landed_lines(landed_contents(fetches, prefix="")).write.partitionBy("table_name").parquet(staged)
+        landed_lines(landed_contents(fetches, prefix="", final=final)).write.partitionBy("table_name").parquet(staged)
         lines = spark.read.parquet(staged)
         headers: dict[str, list[str]] = {}
         for r in lines.select("table_name", "header").distinct().collect():
@@ -142,6 +144,7 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
             "written_at", F.current_timestamp()
         )
         manifest.coalesce(1).write.mode("append").parquet(f"{root}/raw/_manifest")
+    final.unpersist()
     return written
 
 
