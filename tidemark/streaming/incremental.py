@@ -73,7 +73,6 @@ def start_clean_facts(
             .writeStream.format("parquet")
             .option("checkpointLocation", out.progress(name))
             .option("path", out.table(name))
-            .queryName(f"clean_{name}_{abs(hash(out.root)) % 10**8}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
         queries.append(writer.start())
