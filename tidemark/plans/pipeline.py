@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import table_name_of
-from tidemark.operators.cleaning import CURRENT_FILE, clean_lookup_rows, clean_series_rows, flat_population
+from tidemark.operators.cleaning import (
+    CURRENT_FILE,
+    clean_lookup_rows,
+    clean_observation_rows,
+    clean_series_rows,
+    flat_population,
+)
 from tidemark.operators.lookups import LOOKUPS, code_label
 from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
@@ -148,6 +154,28 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     return written
 
 
+def clean_raw_facts(spark: SparkSession, raw_path: str) -> str:
+    """Clean a raw data-file table with a triggered stream whose output and
+    progress live inside the raw table's generation folder: a rebuilt raw
+    table starts its cleaned table and progress afresh, an unchanged one
+    appends nothing on a rerun. Returns the cleaned table's path."""
+    out, progress = f"{raw_path}/_clean", f"{raw_path}/_clean_progress"
+    schema = spark.read.parquet(raw_path).schema
+    stream = spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(raw_path)
+    keep = [c for c in ("series_id", "year", "period", "value", "footnote_codes") if c in stream.columns]
+    if len(keep) < 5:
+        raise ValueError(f"{raw_path} lacks data-file columns")
+    clean = clean_observation_rows(stream, keep=("source_file",))
+    query = (
+        clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", progress)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return out
+
+
 def write_population_raw(spark: SparkSession, docs: DataFrame, root: str) -> str:
     """The API documents as one raw row each, with lineage."""
     path = f"{root}/raw/population_raw"
@@ -188,9 +216,12 @@ def run_all_layers(
     root = fresh_folder(spark, "all_layers")
     counts = []
 
-    # Raw layer: landed files and API documents.
+    # Raw layer: landed files and API documents; each raw data-file table
+    # is cleaned inside its own generation folder.
     for t, p in write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root):
         counts.append(("raw", t, p))
+        if t.startswith("px_data_"):
+            counts.append(("clean", f"{t}_clean", clean_raw_facts(spark, p)))
     counts.append(("raw", "population_raw", write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)))
 
     # Cleaned layer: facts incrementally, catalog and lookups replaced.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ranking import yearly_sums
 from tidemark.plans import inputs
 from tidemark.plans.catalog import merge_series_catalog
+from tidemark.sources.tables import materialize
 
 # Items kept per KLL sketch; its normalized rank error stays well under 1%.
 QUANTILE_SKETCH_K = 2000
@@ -128,7 +129,9 @@ def series_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = profile_features(spark, tables_dir)
+    # k-means passes over its input many times; a reliable checkpoint of
+    # the per-series features keeps those passes off the raw observations.
+    feats = materialize(profile_features(spark, tables_dir))
     # Extreme relative trends would dominate the distance; clip to a range.
     clipped = feats.select(
         "series_id", "years", "level",

@@ -52,22 +52,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs cut long lineages and keep stream progress under this folder. It
-    must be storage that every executor sees; it is read from the session
-    and never invented here."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
+    must be storage that every executor sees; it is read from the session.
+    Only a local-mode session without the setting gets a temporary folder."""
+    from tidemark.streaming.workspace import work_root
+
+    return work_root(spark)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint under the
     session's checkpoint folder, so a lost executor does not force a
-    recomputation from the raw inputs and the result can overwrite its own
-    source table."""
+    recomputation from the raw inputs and iterative jobs read a short plan."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
 
 
