@@ -162,9 +162,10 @@ def clean_raw_facts(spark: SparkSession, raw_path: str) -> str:
     out, progress = f"{raw_path}/_clean", f"{raw_path}/_clean_progress"
     schema = spark.read.parquet(raw_path).schema
     stream = spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(raw_path)
-    keep = [c for c in ("series_id", "year", "period", "value", "footnote_codes") if c in stream.columns]
-    if len(keep) < 5:
-        raise ValueError(f"{raw_path} lacks data-file columns")
+    # A file whose header lacks a data column reads it as NULL.
+    for c in ("series_id", "year", "period", "value", "footnote_codes"):
+        if c not in stream.columns:
+            stream = stream.withColumn(c, F.lit(None).cast("string"))
     clean = clean_observation_rows(stream, keep=("source_file",))
     query = (
         clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", progress)
