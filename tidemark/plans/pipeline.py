@@ -154,11 +154,11 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     return written
 
 
-def clean_raw_facts(spark: SparkSession, raw_path: str) -> str:
-    """Clean a raw data-file table with a triggered stream whose output and
-    progress live inside the raw table's generation folder: a rebuilt raw
-    table starts its cleaned table and progress afresh, an unchanged one
-    appends nothing on a rerun. Returns the cleaned table's path."""
+def start_clean_raw_facts(spark: SparkSession, raw_path: str):
+    """Start a triggered stream cleaning a raw data-file table; its output
+    and progress live inside the raw table's generation folder, so a
+    rebuilt raw table starts its cleaned table and progress afresh and an
+    unchanged one appends nothing on a rerun. Returns ``(query, path)``."""
     out, progress = f"{raw_path}/_clean", f"{raw_path}/_clean_progress"
     schema = spark.read.parquet(raw_path).schema
     stream = spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(raw_path)
@@ -171,9 +171,22 @@ def clean_raw_facts(spark: SparkSession, raw_path: str) -> str:
         clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", progress)
         .trigger(availableNow=True).start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return query, out
+
+
+def await_all(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def clean_raw_facts(spark: SparkSession, raw_path: str) -> str:
+    """Clean one raw data-file table (see :func:`start_clean_raw_facts`)
+    and wait for it; returns the cleaned table's path."""
+    query, out = start_clean_raw_facts(spark, raw_path)
+    await_all([query])
     return out
 
 
@@ -219,10 +232,14 @@ def run_all_layers(
 
     # Raw layer: landed files and API documents; each raw data-file table
     # is cleaned inside its own generation folder.
+    streams = []
     for t, p in write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root):
         counts.append(("raw", t, p))
         if t.startswith("px_data_"):
-            counts.append(("clean", f"{t}_clean", clean_raw_facts(spark, p)))
+            query, out = start_clean_raw_facts(spark, p)
+            streams.append(query)
+            counts.append(("clean", f"{t}_clean", out))
+    await_all(streams)
     counts.append(("raw", "population_raw", write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)))
 
     # Cleaned layer: facts incrementally, catalog and lookups replaced.
@@ -270,6 +287,9 @@ def run_all_layers(
     ).orderBy("year"), swp_path)
     counts.append(("answers", "series_with_population", swp_path))
 
-    for layer, t, p in counts:
-        register_table(spark, layer, t, p, TABLE_COMMENTS.get(t, f"{layer} table {t}"), {"layer": layer})
+    run_concurrently([
+        (lambda layer=layer, t=t, p=p: register_table(
+            spark, layer, t, p, TABLE_COMMENTS.get(t, f"{layer} table {t}"), {"layer": layer}))
+        for layer, t, p in counts
+    ])
     return reduce(DataFrame.unionByName, [_count(spark, layer, t, p) for layer, t, p in counts])
