@@ -117,6 +117,7 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     gens = table_generations(final).collect()
     clashes = [g.table_name for g in gens if g.names > 1]
     if clashes:
+        final.unpersist()
         raise ValueError(f"file names collide on table names: {sorted(clashes)}")
     written = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation[:20]}") for g in gens]
     done = _written_generations(spark, root)
