@@ -365,8 +365,9 @@ def run_ingestion(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     report_path = replace_table(report, f"{root.rstrip('/')}/_reports/sources")
     outcomes = land_final_state(spark, tables_dir, root).unionByName(land_api_documents(spark, tables_dir, root))
     written = replace_table(outcomes, f"{root.rstrip('/')}/_reports/landing")
-    errors = spark.read.parquet(report_path).filter(F.col("route") == "error").collect()
-    if errors:
-        listed = ", ".join(f"{r.source_type!r} {r.source_url}" for r in errors)
-        raise ValueError(f"sources of unknown type: {listed}")
+    errors = spark.read.parquet(report_path).filter(F.col("route") == "error")
+    shown = errors.limit(20).collect()
+    if shown:
+        listed = ", ".join(f"{r.source_type!r} {r.source_url}" for r in shown)
+        raise ValueError(f"{errors.count()} sources of unknown type (see {report_path}): {listed}")
     return spark.read.parquet(written)

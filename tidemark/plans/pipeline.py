@@ -80,15 +80,25 @@ def landed_lines(files: DataFrame) -> DataFrame:
 
 
 def table_generations(final: DataFrame) -> DataFrame:
-    """Digest of the landed files (directory, name and bytes) feeding each
-    raw table; it changes exactly when one of its files changes, appears or
-    goes away."""
+    """Fingerprint of the landed files (directory, name and bytes) feeding
+    each raw table; it changes exactly when one of its files changes,
+    appears or goes away.
+
+    The fingerprint is order-independent and built by partial aggregation:
+    the XOR of two differently salted 64-bit hashes of each file plus the
+    file count, so no table's file list is ever gathered in one place."""
     named = final.withColumn("table_name", table_name_of(F.col("name")))
     member = F.concat_ws("\u0001", "source_url", "name", F.coalesce("sha256", F.lit("")))
-    return named.groupBy("table_name").agg(
-        F.sha2(F.concat_ws("\u0002", F.array_sort(F.collect_list(member))), 256).alias("generation"),
+    fp = named.groupBy("table_name").agg(
+        F.bit_xor(F.xxhash64(F.lit("first"), member)).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("second"), member)).alias("h2"),
+        F.count(F.lit(1)).alias("files"),
         F.countDistinct("name").alias("names"),
     )
+    generation = F.concat_ws(
+        "-", F.lpad(F.hex("h1"), 16, "0"), F.lpad(F.hex("h2"), 16, "0"), F.col("files").cast("string")
+    )
+    return fp.select("table_name", F.lower(generation).alias("generation"), "names")
 
 
 def _written_generations(spark: SparkSession, root: str) -> set[str]:
@@ -119,7 +129,7 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     if clashes:
         final.unpersist()
         raise ValueError(f"file names collide on table names: {sorted(clashes)}")
-    written = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation[:20]}") for g in gens]
+    written = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation}") for g in gens]
     done = _written_generations(spark, root)
     todo = [(t, p) for t, p in written if p not in done]
     if todo:
