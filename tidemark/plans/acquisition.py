@@ -19,7 +19,7 @@ from tidemark.operators.lookups import broadcast_if_small
 from tidemark.sources.delimited import lines_of_contents
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.landing import write_files
-from tidemark.sources.tables import read_table, replace_table
+from tidemark.sources.tables import materialize, read_table, replace_table
 
 
 # ----------------------------------------------------------------- listings
@@ -106,11 +106,13 @@ class FetchReplay:
     """The mirror runs of a fetches table, paired with their landed state."""
 
     def __init__(self, fetches: DataFrame):
-        self.files = fetch_digests(fetches)
+        # File bytes are read once: the digests are checkpointed and every
+        # branch of the replay reads them instead of the content column.
+        self.files = materialize(fetch_digests(fetches))
         # One row per run: joins on the run id ship this table to the files
         # (after a size check), so a run holding most of the files is never
         # gathered into one task by a shuffle on its id.
-        self.runs = broadcast_if_small(fetch_runs(fetches))
+        self.runs = broadcast_if_small(fetch_runs(self.files))
         good = self.files.filter(F.col("status") == 200)
         self.state = mirror.landed_state(good, self.runs)
         self.changes = mirror.classify(good, self.runs, self.state)
@@ -175,7 +177,7 @@ def listing_runs(listings: DataFrame, fetches: DataFrame):
         F.col("fetched_at").alias("started"), "status",
     )
     listed = files_of(listings).select("run_id", "name").distinct()
-    got = fetch_digests(fetches).filter(F.col("status") == 200).drop("source_url")
+    got = materialize(fetch_digests(fetches)).filter(F.col("status") == 200).drop("source_url")
     items = listed.join(got, ["run_id", "name"], "left")
     per_name = items.groupBy("run_id", "name").agg(
         F.max(F.struct("fetched_at", "fetch_order", "sha256", "bytes")).alias("w"),
