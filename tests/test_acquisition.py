@@ -262,3 +262,18 @@ def test_register_table_keeps_comment_and_properties(spark, scratch_dir):
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert info.get("Comment") == "made-up table for the test"
     assert "layer" in info.get("Table Properties", "")
+
+
+def test_downloads_are_stored_once_and_checked(spark, scratch_dir):
+    from tidemark.sources.http import fetch_to_table, require_ok
+
+    # made-up local files standing in for a web directory
+    with open(f"{scratch_dir}/one.txt", "wb") as fh:
+        fh.write(b"one")
+    urls = spark.createDataFrame([(f"file://{scratch_dir}/one.txt",), (f"file://{scratch_dir}/none.txt",)], "url string")
+    got = {r.url.rsplit("/", 1)[1]: (r.status, r.content) for r in fetch_to_table(urls, "ops@example.org", f"{scratch_dir}/resp").collect()}
+    assert got == {"one.txt": (200, b"one"), "none.txt": (0, None)}
+    stored = spark.read.parquet(f"{scratch_dir}/resp")
+    with pytest.raises(Exception, match="fetch failed"):
+        require_ok(stored).collect()
+    assert require_ok(stored.filter("status = 200")).count() == 1

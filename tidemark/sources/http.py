@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.shipping import ship_package
+from tidemark.sources.tables import replace_table
 
 FETCH_SCHEMA = "url string, status int, content binary, fetched_at timestamp"
 
@@ -66,9 +67,20 @@ def fetch(urls: DataFrame, contact: str, partitions: int = 8, timeout: float = D
     return distinct.mapInPandas(_fetcher(contact, timeout), FETCH_SCHEMA)
 
 
+def fetch_to_table(urls: DataFrame, contact: str, path: str, partitions: int = 8,
+                   timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Download once and keep the responses: they are written as a new
+    version of the table at ``path`` and read back, so later steps (change
+    detection, writes) reuse the stored bytes instead of downloading again
+    when a plan is re-evaluated."""
+    folder = replace_table(fetch(urls, contact, partitions, timeout), path)
+    return urls.sparkSession.read.parquet(folder)
+
+
 def require_ok(fetched: DataFrame) -> DataFrame:
     """The same rows, failing the job if any status is not 200."""
-    check: Column = F.when(
-        F.col("status") != 200, F.raise_error(F.concat(F.lit("fetch failed with status "), F.col("status").cast("string"), F.lit(": "), F.col("url")))
+    message = F.concat(
+        F.lit("fetch failed with status "), F.col("status").cast("string"), F.lit(": "), F.col("url")
     )
+    check: Column = F.when(F.col("status") != 200, F.raise_error(message))
     return fetched.filter(F.coalesce(check.isNull(), F.lit(True)))
