@@ -224,8 +224,16 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "raw_tables")
     written = write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root)
     pop = write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)
-    parts = [_count(spark, "raw", t, p) for t, p in written] + [_count(spark, "raw", "population_raw", pop)]
-    return reduce(DataFrame.unionByName, parts)
+    tables = [*written, ("population_raw", pop)]
+    parts: dict[int, DataFrame] = {}
+
+    def count_job(i: int, t: str, p: str):
+        def job():
+            parts[i] = _count(spark, "raw", t, p)
+        return job
+
+    run_concurrently([count_job(i, t, p) for i, (t, p) in enumerate(tables)])
+    return reduce(DataFrame.unionByName, [parts[i] for i in range(len(tables))])
 
 
 def run_all_layers(
@@ -298,9 +306,13 @@ def run_all_layers(
     ).orderBy("year"), swp_path)
     counts.append(("answers", "series_with_population", swp_path))
 
-    run_concurrently([
-        (lambda layer=layer, t=t, p=p: register_table(
-            spark, layer, t, p, TABLE_COMMENTS.get(t, f"{layer} table {t}"), {"layer": layer}))
-        for layer, t, p in counts
-    ])
-    return reduce(DataFrame.unionByName, [_count(spark, layer, t, p) for layer, t, p in counts])
+    summaries: dict[int, DataFrame] = {}
+
+    def register_and_count(i: int, layer: str, t: str, p: str):
+        def job():
+            register_table(spark, layer, t, p, TABLE_COMMENTS.get(t, f"{layer} table {t}"), {"layer": layer})
+            summaries[i] = _count(spark, layer, t, p)
+        return job
+
+    run_concurrently([register_and_count(i, *c) for i, c in enumerate(counts)])
+    return reduce(DataFrame.unionByName, [summaries[i] for i in range(len(counts))])
