@@ -66,7 +66,7 @@ def landed_lines(files: DataFrame) -> DataFrame:
     source_url, name, line, header, fields, raw_line``."""
     lines = files.select(
         "source_url", "name", table_name_of(F.col("name")).alias("table_name"),
-        F.split(F.decode("content", "UTF-8"), "\n", -1).alias("lines"),
+        F.split(F.col("content").cast("string"), "\n", -1).alias("lines"),
     )
     n = F.size("lines")
     body = F.when(F.get("lines", n - 1) == "", F.slice("lines", 1, n - 1)).otherwise(F.col("lines"))

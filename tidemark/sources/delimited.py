@@ -20,14 +20,15 @@ DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 
 def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """One row per data line of each file in ``files`` (``source_url, name,
-    content``): UTF-8 text split at '\\n', the first line the header (names
+    content``): UTF-8 text (malformed bytes do not fail the job) split at
+    '\\n', the first line the header (names
     trimmed), a final empty line dropped. Fields are split at tabs; each
     wanted column is the field under its header name (NULL if the header
     lacks it or the line is short), an empty field is NULL, spaces stay.
     ``corrupt_record`` holds the line when its field count differs from the
     header's."""
     text = files.select(
-        "source_url", "name", F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("lines")
+        "source_url", "name", F.split(F.col("content").cast("string"), "\n", -1).alias("lines")
     )
     n = F.size("lines")
     last_empty = F.get(F.col("lines"), n - 1) == F.lit("")
