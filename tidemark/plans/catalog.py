@@ -36,8 +36,10 @@ def series_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     A window over each series' landings, in landing order, marks the rows
     whose attributes differ from the previous row (NULL equal to NULL); a
     running sum of the marks numbers the versions. Exact repeats never start
-    a version, so they need no separate de-duplication."""
-    rows = keyed_series_rows(spark, tables_dir).select("series_id", *SERIES_ATTRIBUTES, "ingested_at")
+    a version; they are collapsed first by an aggregate that combines
+    map-side, so a series landed many times over does not bring every copy
+    into its window."""
+    rows = keyed_series_rows(spark, tables_dir).select("series_id", *SERIES_ATTRIBUTES, "ingested_at").distinct()
     w = Window.partitionBy("series_id").orderBy("ingested_at", *SERIES_ATTRIBUTES)
     same = None
     for c in SERIES_ATTRIBUTES:
