@@ -63,6 +63,21 @@ def alldata_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("source_file") == ALLDATA_FILE)
 
 
+def strip_column_names(df: DataFrame) -> DataFrame:
+    """Strip outer spaces from column names; case is kept."""
+    return df.toDF(*[c.strip(" ") for c in df.columns])
+
+
+def add_lineage(df: DataFrame) -> DataFrame:
+    """Add ``source_file`` (the file a row was read from, from the file
+    source's hidden ``_metadata`` column) and ``ingested_at`` (load time)."""
+    return df.select(
+        "*",
+        F.col("_metadata.file_name").alias("source_file"),
+        F.current_timestamp().alias("ingested_at"),
+    )
+
+
 def drop_lineage(df: DataFrame) -> DataFrame:
     """Drop the rescue and audit columns if present."""
     return df.drop(*[c for c in LINEAGE_COLUMNS if c in df.columns])
