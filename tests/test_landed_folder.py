@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from tidemark.plans.landed_folder import load_landed_folder, raw_table_names, read_raw_table
+from tidemark.plans.landed_folder import current_tables, load_landed_folder, raw_table_names, read_raw_table
 
 
 def write(folder, name, text):
@@ -42,6 +42,18 @@ def test_landed_folder_loads_each_file_once(spark, scratch_dir):
     assert read_raw_table(spark, paths["px_class"]).count() == 1
     assert read_raw_table(spark, paths["px_sector"]).count() == 1
 
+    # the source edits the data file and drops the sector file, which this
+    # test created itself above
+    before = dict(paths)
+    write(folder, "px.data.0.Current", "series_id\tyear\tperiod\tvalue\tfootnote_codes\nS9\t2022\tQ01\t2\t\n")
+    os.utime(os.path.join(folder, "px.data.0.Current"), (1_800_000_000, 1_800_000_000))
+    os.remove(os.path.join(folder, "px.sector"))
+    paths = load_landed_folder(spark, folder, root)
+    assert paths["px_data_0_current"] != before["px_data_0_current"]
+    assert [r.series_id for r in read_raw_table(spark, paths["px_data_0_current"]).collect()] == ["S9"]
+    assert paths["px_class"] == before["px_class"]
+    assert "px_sector" not in current_tables(spark, root)
+
 
 def test_colliding_file_names_fail():
     with pytest.raises(ValueError, match="both give table"):
