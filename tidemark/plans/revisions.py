@@ -215,3 +215,28 @@ def series_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("last") - F.col("first") + 1 - F.col("quarters")).alias("missing_quarters"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def population_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nation-year pairs whose population figure differs between fetched
+    documents: how many documents and distinct figures, the smallest and
+    largest figure and their relative spread, to judge which fetch to trust.
+
+    Figures are first reduced per (nation, year, figure), map-side, so a
+    nation present in most documents is combined before the shuffle."""
+    recs = inputs.population(spark, tables_dir).filter(F.col("nation_id").isNotNull())
+    per_figure = recs.groupBy("nation_id", "year", "population").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_figure.groupBy("nation_id", "year").agg(
+        F.count(F.lit(1)).alias("figures"),
+        F.sum("n").cast("bigint").alias("records"),
+        F.min("population").alias("min_population"),
+        F.max("population").alias("max_population"),
+    )
+    docs = recs.groupBy("nation_id", "year").agg(F.countDistinct("doc_id").alias("documents"))
+    spread = (F.col("max_population") - F.col("min_population")).cast("double") / F.greatest(
+        F.abs(F.col("min_population")), F.lit(1)
+    ).cast("double")
+    return per_key.filter(F.col("figures") > 1).join(docs, ["nation_id", "year"]).select(
+        "nation_id", "year", "documents", "records", "figures", "min_population", "max_population",
+        spread.alias("relative_spread"),
+    )
