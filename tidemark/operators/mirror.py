@@ -42,12 +42,13 @@ def order_runs(runs: DataFrame) -> DataFrame:
 
 def landed_state(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Files each successful run leaves landed: ``run_id, name, sha256,
-    bytes``. A name fetched twice in one run keeps its last fetch."""
+    bytes, fetch_order`` (the download holding the bytes). A name fetched
+    twice in one run keeps its last fetch."""
     ok_runs = runs.filter("ok").select("run_id")
     last = files.join(ok_runs, "run_id").groupBy("run_id", "name").agg(
         F.max(F.struct("fetched_at", "fetch_order", "sha256", "bytes")).alias("w")
     )
-    return last.select("run_id", "name", "w.sha256", "w.bytes")
+    return last.select("run_id", "name", "w.sha256", "w.bytes", "w.fetch_order")
 
 
 def classify(items: DataFrame, ordered: DataFrame, state: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def stale(ordered: DataFrame, state: DataFrame, seen: DataFrame) -> DataFrame:
 def final_state(ordered: DataFrame, state: DataFrame, classified: DataFrame) -> DataFrame:
     """Files landed after each directory's last successful run, with the
     run that last wrote their bytes: ``source_url, name, bytes, sha256,
-    run_id``."""
+    run_id, fetch_order``. ``fetch_order`` names a download holding those
+    bytes (the last run's; the bytes are the same as when written)."""
     ok = ordered.filter("ok")
     last_ok = ok.groupBy("source_url").agg(F.max(F.struct("seq", "run_id")).alias("w")).select(
         "source_url", F.col("w.run_id").alias("run_id")
@@ -92,5 +94,5 @@ def final_state(ordered: DataFrame, state: DataFrame, classified: DataFrame) ->
         .select("source_url", "name", F.col("w.run_id").alias("written_by"))
     )
     return files.join(writes, ["source_url", "name"], "left").select(
-        "source_url", "name", "bytes", "sha256", F.col("written_by").alias("run_id")
+        "source_url", "name", "bytes", "sha256", F.col("written_by").alias("run_id"), "fetch_order"
     )

@@ -138,7 +138,8 @@ def stale_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mirror_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing folders' contents after replaying every run."""
-    return FetchReplay(read_table(spark, tables_dir, "fetches")).final()
+    final = FetchReplay(read_table(spark, tables_dir, "fetches")).final()
+    return final.select("source_url", "name", "bytes", "sha256", "run_id")
 
 
 def run_outcomes(runs: DataFrame, changes: DataFrame, removed: DataFrame) -> DataFrame:
@@ -263,17 +264,14 @@ def ingest_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- file scans
 def landed_contents(fetches: DataFrame, prefix: str = "px.data.", final: DataFrame | None = None) -> DataFrame:
-    """Landed files whose name starts with ``prefix``, with the content of
-    the download that landed them: ``source_url, name, content``. ``final``
-    is the replayed landed state if it was already computed."""
+    """Landed files whose name starts with ``prefix``, with their bytes:
+    ``source_url, name, content``. The replay names one download holding
+    each file's bytes, so the content is fetched by one join on the unique
+    download id. ``final`` is the replayed landed state if already
+    computed."""
     final = (FetchReplay(fetches).final() if final is None else final).filter(F.col("name").startswith(prefix))
-    good = fetches.filter(F.col("status") == 200).select(
-        "run_id", "name", F.struct("fetched_at", "fetch_id").alias("o"), "content"
-    )
-    last = good.join(final.select("run_id", "name"), ["run_id", "name"], "left_semi")
-    w = last.groupBy("run_id", "name").agg(F.max("o").alias("o"))
-    picked = last.join(w, ["run_id", "name", "o"])
-    return final.select("source_url", "name", "run_id").join(picked, ["run_id", "name"]).select(
+    contents = fetches.select(F.col("fetch_id").alias("fetch_order"), "content")
+    return final.select("source_url", "name", "fetch_order").join(contents, "fetch_order").select(
         "source_url", "name", "content"
     )
 
