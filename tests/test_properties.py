@@ -80,3 +80,53 @@ def test_best_years_match_brute_force_under_any_partitioning(spark, rows, parts)
     got = top_with_ties(yearly_sums(df)).select("series_id", "year", "value_sum").orderBy("series_id", "year")
     assert [tuple(r) for r in got.collect()] == brute_best(rows)
     assert top_with_ties(yearly_sums(df.coalesce(1))).count() == len(brute_best(rows))
+
+
+# Made-up markup fragments for link extraction.
+fragments = st.sampled_from([
+    '<a href="/p/a.txt">a</a>',
+    "<A HREF='/p/B.TXT'>b</A>",
+    "<a href=/p/c>c</a>",
+    '<a title="x > y" href="/p/d">d</a>',
+    '<a href="">empty</a>',
+    '<a name="n">named</a>',
+    '<a data-href="/no" href="/p/e">e</a>',
+    '<a href="/p/f &amp; g">f</a>',
+    '<link href="/p/style.css">',
+    '<abbr href="/no">x</abbr>',
+    "<!-- <a href='/hidden'> -->",
+    "<script>var a = '<a href=\"/in-script\">';</script>",
+    '<a\n href = "/p/h" >h</a>',
+    "<br>text & more<br/>",
+    '<a href="/p/dir/">dir</a>',
+])
+
+
+@SLOW
+@given(st.lists(fragments, max_size=12))
+def test_links_agree_with_stdlib_parser(spark, parts):
+    import html as html_lib
+    from html.parser import HTMLParser
+
+    from tidemark.functions.html import hrefs
+
+    page = "<html><body>" + "\n".join(parts) + "</body></html>"
+
+    class Anchors(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.found = []
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                for name, value in attrs:
+                    if name == "href":
+                        if value:
+                            self.found.append(value)
+                        break
+
+    parser = Anchors()
+    parser.feed(page)
+    parser.close()
+    got = spark.createDataFrame([(page,)], "html string").select(hrefs("html").alias("h")).first().h
+    assert [html_lib.unescape(h) for h in got] == parser.found
