@@ -161,3 +161,28 @@ def test_dedupe_keeps_lines_differing_in_microseconds(spark, scratch_dir):
     table = f"{scratch_dir}/distinct"
     stateful._run(stateful.start_dedupe(stateful.raw_stream(spark, src), table, f"{scratch_dir}/p"))
     assert spark.read.parquet(table).count() == 3
+
+
+def test_population_records_append_once(spark, scratch_dir):
+    import json
+
+    from tidemark.operators.cleaning import flat_population
+    from tidemark.streaming.incremental import POPULATION_SCHEMA, run_population
+
+    schema = "doc_id bigint, fetched_at timestamp, source_url string, body string"
+    # made-up API documents: a good one, one with a quoted year, broken JSON
+    docs = [
+        [(1, t(1), "u", json.dumps({"data": [{"Nation ID": "N1", "Nation": "A", "Year": 2020, "Population": 5.9}]}))],
+        [(2, t(2), "u", json.dumps({"data": {"Nation ID": "N2", "Nation": "B", "Year": "2021", "Population": 7}})),
+         (3, t(2), "u", '{"data": [')],
+    ]
+    src = f"{scratch_dir}/docs"
+    table, progress = f"{scratch_dir}/population", f"{scratch_dir}/p"
+    spark.createDataFrame(docs[0], schema).coalesce(1).write.parquet(f"{src}/a")
+    spark.createDataFrame(docs[1], schema).coalesce(1).write.mode("append").parquet(f"{src}/a")
+    run_population(spark, f"{src}/a", table, progress, max_files_per_trigger=1)
+    run_population(spark, f"{src}/a", table, progress, max_files_per_trigger=1)
+    got = spark.read.schema(POPULATION_SCHEMA).parquet(table)
+    expected = flat_population(spark.read.parquet(f"{src}/a")).select("nation_id", "year", "nation", "population")
+    assert_frames_equal(got, expected)
+    assert [tuple(r) for r in got.collect()] == [("N1", 2020, "A", 5)]

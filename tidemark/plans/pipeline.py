@@ -24,7 +24,6 @@ from tidemark.operators.cleaning import (
     clean_lookup_rows,
     clean_observation_rows,
     clean_series_rows,
-    flat_population,
 )
 from tidemark.operators.lookups import LOOKUPS, code_label
 from tidemark.operators.ranking import top_with_ties, yearly_sums
@@ -32,7 +31,13 @@ from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.tables import read_table, register_table, replace_table, table_path
-from tidemark.streaming.incremental import FactTables, read_clean_facts, run_clean_facts
+from tidemark.streaming.incremental import (
+    POPULATION_SCHEMA,
+    FactTables,
+    read_clean_facts,
+    run_clean_facts,
+    run_population,
+)
 from tidemark.streaming.workspace import fresh_folder
 
 # Driver threads used to overlap independent table writes.
@@ -277,9 +282,9 @@ def run_all_layers(
         counts.append(("clean", table, path))
     pop_path = f"{root}/clean/population"
     writes.append(
-        lambda: flat_population(read_table(spark, tables_dir, "population_docs"))
-        .select("nation_id", "year", "nation", "population")
-        .write.parquet(pop_path)
+        lambda: run_population(
+            spark, table_path(tables_dir, "population_docs"), pop_path, f"{root}/clean/_progress/population"
+        )
     )
     counts.append(("clean", "population", pop_path))
     run_concurrently(writes)
@@ -292,7 +297,7 @@ def run_all_layers(
     best_path = f"{root}/answers/pr_data_best_year"
     best_path = replace_table(best, best_path)
     counts.append(("answers", "pr_data_best_year", best_path))
-    pop = spark.read.parquet(pop_path)
+    pop = spark.read.schema(POPULATION_SCHEMA).parquet(pop_path)
     stats_path = f"{root}/answers/population_stats"
     stats_path = replace_table(pop.filter(F.col("year").between(first_year, last_year)).agg(
         F.avg("population").alias("mean_population"), F.stddev_samp("population").alias("stddev_population")

@@ -91,3 +91,24 @@ def read_clean_facts(spark: SparkSession, out: FactTables) -> DataFrame:
     """Both fact tables as one DataFrame; only committed batches are read."""
     parts = [spark.read.schema(FACT_SCHEMA).parquet(out.table(name)) for name in FACT_TABLES]
     return parts[0].unionByName(parts[1])
+
+
+POPULATION_COLUMNS = ("nation_id", "year", "nation", "population")
+POPULATION_SCHEMA = "nation_id string, year int, nation string, population bigint"
+
+
+def run_population(spark: SparkSession, source: str, table: str, progress: str,
+                   max_files_per_trigger: int | None = None) -> None:
+    """One triggered run appending the records of API documents not yet
+    processed: parsed, typed and checked, one row per record."""
+    from tidemark.operators.cleaning import flat_population
+
+    docs = raw_stream(spark, source, max_files_per_trigger)
+    records = flat_population(docs).select(*POPULATION_COLUMNS)
+    q = (
+        records.writeStream.format("parquet").option("path", table).option("checkpointLocation", progress)
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
