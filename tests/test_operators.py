@@ -51,3 +51,21 @@ def test_previous_successful_run(spark):
     )
     got = {r.run_id: r.prev_ok for r in order_runs(runs).collect()}
     assert got == {1: None, 2: 1, 3: 1, 4: 3, 9: None}
+
+
+def test_merge_latest_is_order_and_repeat_independent(spark, scratch_dir):
+    from tidemark.operators.latest import merge_latest
+    from tidemark.sources.tables import read_output
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 5)]
+    schema = "k string, at timestamp, v double"
+    a = spark.createDataFrame([("x", t[0], 1.0), ("y", t[1], 2.0)], schema)
+    b = spark.createDataFrame([("x", t[2], 3.0), ("y", t[0], 9.0), ("z", t[3], None)], schema)
+    one, two = f"{scratch_dir}/one", f"{scratch_dir}/two"
+    merge_latest(spark, a, one, ["k"], ["at"], ["v"])
+    merge_latest(spark, b, one, ["k"], ["at"], ["v"])
+    merge_latest(spark, b, one, ["k"], ["at"], ["v"])
+    merge_latest(spark, a.unionByName(b), two, ["k"], ["at"], ["v"])
+    got = sorted(tuple(r) for r in read_output(spark, one).collect())
+    assert got == sorted(tuple(r) for r in read_output(spark, two).collect())
+    assert [(k, v) for k, _, v in got] == [("x", 3.0), ("y", 2.0), ("z", None)]

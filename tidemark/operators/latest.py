@@ -33,3 +33,30 @@ def latest_by_key(
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)
+
+
+def merge_latest(
+    spark,
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+) -> str:
+    """Upsert ``changes`` into the keyed table at ``path``: a key's row is
+    replaced when a change is greater by ``order`` (NULL lowest) and
+    inserted when new. The merged table is written as a new version, so the
+    table being read is never overwritten; merging the same changes again,
+    or the same rows split into other batches, gives the same table.
+    Returns the version folder written."""
+    from tidemark.sources.tables import read_output, replace_table
+
+    columns = list(dict.fromkeys([*keys, *order, *carry]))
+    incoming = changes.select(*[F.col(f"`{c}`") for c in columns])
+    try:
+        current = read_output(spark, path).select(*[F.col(f"`{c}`") for c in columns])
+        incoming = current.unionByName(incoming)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    return replace_table(latest_by_key(incoming, keys, order, carry), path)

@@ -25,10 +25,12 @@ from tidemark.operators.cleaning import (
     clean_observation_rows,
     clean_series_rows,
 )
+from tidemark.operators.latest import merge_latest
 from tidemark.operators.lookups import LOOKUPS, code_label
 from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
+from tidemark.plans.catalog import SERIES_ATTRIBUTES
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.tables import read_table, register_table, replace_table, table_path
 from tidemark.streaming.incremental import (
@@ -50,6 +52,8 @@ TABLE_COMMENTS = {
     "pr_data_alldata": "Cleaned, typed observations of the full-history data file",
     "pr_series": "Cleaned series catalog, every landing kept",
     "population": "One typed row per population record",
+    "pr_series_current": "Current catalog row per series, the latest landing winning",
+    "pr_data_latest": "Current value per file, series, year and period, the latest landing winning",
     "pr_data_best_year": "Best year(s) per series with readable labels",
     "population_stats": "Mean and sample standard deviation of population over a year range",
     "series_with_population": "One series and period by year beside that year's population",
@@ -289,6 +293,24 @@ def run_all_layers(
     counts.append(("clean", "population", pop_path))
     run_concurrently(writes)
 
+    # Keyed tables, upserted: the current catalog row per series and the
+    # current value per observation key.
+    catalog_rows = clean_series_rows(read_table(spark, tables_dir, "series"), keep_ingested_at=True).filter(
+        F.col("series_id") != ""
+    )
+    catalog_path = merge_latest(
+        spark, catalog_rows, f"{root}/clean/pr_series_current", ["series_id"], ["ingested_at", *SERIES_ATTRIBUTES]
+    )
+    counts.append(("clean", "pr_series_current", catalog_path))
+    facts_with_time = clean_observation_rows(
+        read_table(spark, tables_dir, "observations"), keep=("source_file", "ingested_at")
+    )
+    latest_path = merge_latest(
+        spark, facts_with_time, f"{root}/clean/pr_data_latest",
+        ["source_file", "series_id", "year", "period"], ["ingested_at", "value", "footnote_codes"],
+    )
+    counts.append(("clean", "pr_data_latest", latest_path))
+
     # Answer layer, read from the cleaned tables.
     current = read_clean_facts(spark, facts).filter(F.col("source_file") == CURRENT_FILE)
     winners = top_with_ties(yearly_sums(current)).drop("rows")
