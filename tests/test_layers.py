@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.plans.acquisition import FetchReplay
-from tidemark.plans.pipeline import clean_raw_facts, write_raw_tables
+from tidemark.plans.layers import clean_raw_facts, write_raw_tables
 
 
 def test_generations_follow_changes(spark, sf0001, scratch_dir):

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tidemark.plans import acquisition
-from tidemark.plans.pipeline import write_raw_tables
+from tidemark.plans.layers import write_raw_tables
 
 URL = "https://files.example/pub/d/"
 SCHEMA = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-JOB_MODULES = ("answers", "quality", "catalog", "revisions", "acquisition", "sketches", "streams", "pipeline")
+JOB_MODULES = ("answers", "quality", "catalog", "revisions", "acquisition", "sketches", "streams", "layers")
 
 
 def find_job(name: str):
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
 
         spark = SparkSession.builder.appName("tidemark").getOrCreate()
     if args.command == "all-layers":
-        from tidemark.plans.pipeline import run_all_layers
+        from tidemark.plans.layers import run_all_layers
 
         run_all_layers(spark, args.tables_dir).show(200, truncate=False)
     else:
