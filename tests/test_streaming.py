@@ -15,7 +15,7 @@ from tidemark.operators.ranking import yearly_sums
 from tidemark.plans.revisions import current_values
 from tidemark.streaming import stateful
 from tidemark.streaming.changelog import ChangeLog
-from tidemark.streaming.incremental import FactTables, read_clean_facts, run_clean_facts, start_clean_facts
+from tidemark.streaming.incremental import FACT_SCHEMA, FactTables, read_clean_facts, run_clean_facts, start_clean_facts
 
 SCHEMA = (
     "series_id string, year string, period string, value string, footnote_codes string, "
@@ -186,3 +186,19 @@ def test_population_records_append_once(spark, scratch_dir):
     expected = flat_population(spark.read.parquet(f"{src}/a")).select("nation_id", "year", "nation", "population")
     assert_frames_equal(got, expected)
     assert [tuple(r) for r in got.collect()] == [("N1", 2020, "A", 5)]
+
+
+def test_uncommitted_part_files_are_never_read(spark, scratch_dir):
+    flat = land(spark, scratch_dir, [0, 1])
+    out = FactTables(os.path.join(scratch_dir, "facts"))
+    run_clean_facts(spark, flat, out)
+    # a part file left behind by a made-up writer that stopped mid-batch
+    stray = os.path.join(scratch_dir, "stray")
+    spark.createDataFrame([("GHOST", 1999, "Q01", 1.0, None, CUR)], FACT_SCHEMA).coalesce(1).write.parquet(stray)
+    part = [f for f in os.listdir(stray) if f.endswith(".parquet")][0]
+    os.replace(os.path.join(stray, part), os.path.join(out.table("pr_data_current"), "part-99999-stray.parquet"))
+    land(spark, scratch_dir, [2])
+    run_clean_facts(spark, flat, out)
+    got = read_clean_facts(spark, out)
+    assert got.filter(F.col("series_id") == "GHOST").count() == 0
+    assert_frames_equal(got, batch_clean(spark, flat))
