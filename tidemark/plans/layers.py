@@ -24,6 +24,7 @@ from tidemark.operators.cleaning import (
     clean_lookup_rows,
     clean_observation_rows,
     clean_series_rows,
+    flat_population,
 )
 from tidemark.operators.latest import merge_latest
 from tidemark.operators.lookups import LOOKUPS, code_label
@@ -54,6 +55,7 @@ TABLE_COMMENTS = {
     "population": "One typed row per population record",
     "pr_series_current": "Current catalog row per series, the latest landing winning",
     "pr_data_latest": "Current value per file, series, year and period, the latest landing winning",
+    "population_current": "Current population figure per nation and year, the latest fetch winning",
     "pr_data_best_year": "Best year(s) per series with readable labels",
     "population_stats": "Mean and sample standard deviation of population over a year range",
     "series_with_population": "One series and period by year beside that year's population",
@@ -310,6 +312,14 @@ def run_all_layers(
         ["source_file", "series_id", "year", "period"], ["ingested_at", "value", "footnote_codes"],
     )
     counts.append(("clean", "pr_data_latest", latest_path))
+    population_rows = flat_population(read_table(spark, tables_dir, "population_docs")).filter(
+        F.col("nation_id").isNotNull()
+    )
+    population_path = merge_latest(
+        spark, population_rows, f"{root}/clean/population_current",
+        ["nation_id", "year"], ["fetched_at", "doc_id", "pos"], ["nation", "population"],
+    )
+    counts.append(("clean", "population_current", population_path))
 
     # Answer layer, read from the cleaned tables.
     current = read_clean_facts(spark, facts).filter(F.col("source_file") == CURRENT_FILE)
