@@ -24,11 +24,16 @@ FACT_SCHEMA = (
 )
 
 
-def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw observation table at ``path`` read as a stream. The schema
-    is taken from a batch read, as file streams need one up front; old
-    files are never skipped for their age. A table stored as one file is
-    streamed from its folder, restricted to that file name."""
+# Files per micro-batch: a triggered run still takes everything present,
+# but commits progress every batch, so a restart redoes at most one batch.
+MAX_FILES_PER_BATCH = 1000
+
+
+def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The raw table at ``path`` read as a stream. The schema is taken from
+    a batch read, as file streams need one up front; old files are never
+    skipped for their age. A table stored as one file is streamed from its
+    folder, restricted to that file name."""
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema).option("maxFileAge", "3650d")
     if max_files_per_trigger:
@@ -60,7 +65,7 @@ class FactTables:
 
 
 def start_clean_facts(
-    spark: SparkSession, source: str, out: FactTables, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out: FactTables, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
     available_now: bool = True,
 ):
     """Start one stream per fact table; returns the started queries."""
@@ -79,7 +84,9 @@ def start_clean_facts(
     return queries
 
 
-def run_clean_facts(spark: SparkSession, source: str, out: FactTables, max_files_per_trigger: int | None = None) -> None:
+def run_clean_facts(
+    spark: SparkSession, source: str, out: FactTables, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH
+) -> None:
     """One triggered run: process everything present, then stop."""
     for q in start_clean_facts(spark, source, out, max_files_per_trigger):
         q.awaitTermination()
@@ -98,7 +105,7 @@ POPULATION_SCHEMA = "nation_id string, year int, nation string, population bigin
 
 
 def run_population(spark: SparkSession, source: str, table: str, progress: str,
-                   max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> None:
     """One triggered run appending the records of API documents not yet
     processed: parsed, typed and checked, one row per record."""
     from tidemark.operators.cleaning import flat_population
