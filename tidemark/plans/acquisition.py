@@ -371,3 +371,27 @@ def run_ingestion(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
         listed = ", ".join(f"{r.source_type!r} {r.source_url}" for r in shown)
         raise ValueError(f"{errors.count()} sources of unknown type (see {report_path}): {listed}")
     return spark.read.parquet(written)
+
+
+def mirror_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mirrored directory: runs, the last run and last successful run
+    times, how many runs have failed since the last success, and how many
+    files are landed now. A directory that never succeeded has NULL success
+    time, every run counted as failing and no files."""
+    replay = FetchReplay(read_table(spark, tables_dir, "fetches"))
+    runs = replay.runs
+    last_ok = runs.filter("ok").groupBy("source_url").agg(F.max("started").alias("last_success_at"))
+    per_dir = runs.join(last_ok, "source_url", "left").groupBy("source_url").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max("started").alias("last_run_at"),
+        F.max("last_success_at").alias("last_success_at"),
+        F.sum(
+            F.when(~F.col("ok") & (F.col("last_success_at").isNull() | (F.col("started") > F.col("last_success_at"))), 1)
+            .otherwise(0)
+        ).cast("bigint").alias("failures_since_success"),
+    )
+    landed = replay.final().groupBy("source_url").agg(F.count(F.lit(1)).alias("files"))
+    return per_dir.join(landed, "source_url", "left").select(
+        "source_url", "runs", "last_run_at", "last_success_at", "failures_since_success",
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+    )
