@@ -64,10 +64,12 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_series(spark: SparkSession, tables_dir: str, min_share: float = FREQUENT_SHARE) -> DataFrame:
     """Series holding at least ``min_share`` of all cleaned observation
     rows, with their row count and share. Counts are exact: per-series
-    counting combines map-side, and the total is one scalar."""
-    counts = inputs.clean_facts(spark, tables_dir, keep=()).groupBy("series_id").agg(
+    counting combines map-side, and the total is one scalar. The counts
+    (one row per series) are checkpointed, so the observations are scanned
+    once for both the total and the filter."""
+    counts = materialize(inputs.clean_facts(spark, tables_dir, keep=()).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("rows")
-    )
+    ))
     total = counts.agg(F.sum("rows")).first()[0] or 0
     if total == 0:
         return counts.limit(0).withColumn("share", F.lit(None).cast("double"))
