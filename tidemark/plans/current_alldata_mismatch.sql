@@ -1,4 +1,4 @@
--- Keys in both files whose current values differ.
+-- Keys in both files whose current values differ; a NULL period is one key, as in the grouping.
 WITH clean_obs AS (
   SELECT * FROM (
     SELECT trim(series_id, ' ') AS series_id,
@@ -23,6 +23,7 @@ latest AS (
   WHERE rn = 1
 )
 SELECT c.series_id, c.year, c.period, c.value AS current_value, a.value AS alldata_value
-FROM latest c JOIN latest a ON a.series_id = c.series_id AND a.year = c.year AND a.period = c.period
+FROM latest c JOIN latest a
+  ON a.series_id = c.series_id AND a.year = c.year AND a.period IS NOT DISTINCT FROM c.period
 WHERE c.source_file = 'px.data.0.Current' AND a.source_file = 'px.data.1.AllData'
   AND c.value IS DISTINCT FROM a.value

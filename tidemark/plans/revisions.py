@@ -10,7 +10,7 @@ rows is combined map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import ALLDATA_FILE, CURRENT_FILE
@@ -101,17 +101,15 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each current full-history value from the same series and
-    period one year earlier. An equi-join against the same table shifted by
-    one year, so no window has to hold a whole series."""
+    period one year earlier. The current values are one row per key, so a
+    window over a series-period holds only its years; the previous row
+    counts only when it is exactly one year earlier."""
     cur = _latest_of(spark, tables_dir, ALLDATA_FILE).select("series_id", "period", "year", "value")
-    prev = cur.select(
-        "series_id", "period", (F.col("year") + 1).alias("year"), F.col("value").alias("previous_value")
-    )
-    joined = cur.join(prev, ["series_id", "period", "year"], "left")
-    return joined.select(
-        "series_id", "period", "year", "value", "previous_value",
-        (F.col("value") - F.col("previous_value")).alias("change"),
-    )
+    w = Window.partitionBy("series_id", "period").orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("value").over(w))
+    return cur.select(
+        "series_id", "period", "year", "value", previous.alias("previous_value")
+    ).withColumn("change", F.col("value") - F.col("previous_value"))
 
 
 def sector_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,25 +146,34 @@ def quarter_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def population_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly growth rate of each nation's current population figure."""
+    """Yearly growth rate of each nation's current population figure; the
+    previous figure counts only when it is exactly one year earlier."""
     cur = population_latest(spark, tables_dir).select("nation_id", "year", "population")
-    prev = cur.select("nation_id", (F.col("year") + 1).alias("year"), F.col("population").alias("previous_population"))
-    joined = cur.join(prev, ["nation_id", "year"], "left")
+    w = Window.partitionBy("nation_id").orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("population").over(w))
+    with_prev = cur.withColumn("previous_population", previous)
     rate = F.when(
         F.col("previous_population").isNotNull() & (F.col("previous_population") != 0),
         (F.col("population") - F.col("previous_population")).cast("double") / F.col("previous_population").cast("double"),
     )
-    return joined.select("nation_id", "year", "population", "previous_population", rate.alias("growth_rate"))
+    return with_prev.select("nation_id", "year", "population", "previous_population", rate.alias("growth_rate"))
 
 
 def current_alldata_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys present in both files whose current values differ (NULL against
-    a number differs; two NULLs agree)."""
+    a number differs; two NULLs agree). A NULL period is one key, as in
+    the current values themselves. One grouping per key takes each
+    file's value inside a struct, so a present NULL value is told apart from
+    an absent row, and no join is needed."""
+    latest = latest_revision(spark, tables_dir)
     key = ["series_id", "year", "period"]
-    cur = _latest_of(spark, tables_dir, CURRENT_FILE).select(*key, F.col("value").alias("current_value"))
-    alld = _latest_of(spark, tables_dir, ALLDATA_FILE).select(*key, F.col("value").alias("alldata_value"))
-    both = cur.join(alld, key, "inner")
-    return both.filter(~F.col("current_value").eqNullSafe(F.col("alldata_value")))
+    both = latest.groupBy(*key).agg(
+        F.max(F.when(F.col("source_file") == CURRENT_FILE, F.struct("value"))).alias("c"),
+        F.max(F.when(F.col("source_file") == ALLDATA_FILE, F.struct("value"))).alias("a"),
+    )
+    return both.filter(
+        F.col("c").isNotNull() & F.col("a").isNotNull() & ~F.col("c.value").eqNullSafe(F.col("a.value"))
+    ).select(*key, F.col("c.value").alias("current_value"), F.col("a.value").alias("alldata_value"))
 
 
 def series_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Current full-history value against the same series and period one year earlier.
+-- Current full-history value against the same series and period one year earlier; a NULL period is one key.
 WITH clean_obs AS (
   SELECT * FROM (
     SELECT trim(series_id, ' ') AS series_id,
@@ -24,4 +24,5 @@ latest AS (
 ),
 a AS (SELECT * FROM latest WHERE source_file = 'px.data.1.AllData')
 SELECT c.series_id, c.period, c.year, c.value, p.value AS previous_value, c.value - p.value AS change
-FROM a c LEFT JOIN a p ON p.series_id = c.series_id AND p.period = c.period AND p.year = c.year - 1
+FROM a c LEFT JOIN a p
+  ON p.series_id = c.series_id AND p.period IS NOT DISTINCT FROM c.period AND p.year = c.year - 1
