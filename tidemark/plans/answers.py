@@ -85,12 +85,17 @@ def best_year_seasonal_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_year_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many distinct series peak in each year, by sector label."""
-    return (
-        best_year(spark, tables_dir)
-        .groupBy("sector_name", "best_year")
-        .agg(F.countDistinct("series_id").alias("series"))
+    """How many distinct series peak in each year, by sector label. Only
+    the sector label is joined: the distinct count is the same whatever the
+    other label joins would repeat."""
+    obs = inputs.clean_facts(spark, tables_dir, CURRENT_FILE, keep=())
+    winners = top_with_ties(sum_by_year(obs)).select("series_id", F.col("year").alias("best_year"))
+    catalog = inputs.clean_series(spark, tables_dir).select("series_id", "sector_code")
+    labelled = attach_labels(
+        winners.join(catalog, "series_id", "left"), inputs.all_lookup_pairs(spark, tables_dir),
+        [("px_sector", "sector_code", "sector_name")],
     )
+    return labelled.groupBy("sector_name", "best_year").agg(F.countDistinct("series_id").alias("series"))
 
 
 def yearly_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
