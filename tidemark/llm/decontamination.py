@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import distinct_shingles, shingle_hashes, words
+from tidemark.llm.shingles import shingles, word_line
 from tidemark.llm.steps import broadcast_if_small
 
 #: Share of an item's shingles that a document must have.
@@ -27,8 +27,8 @@ CONTAINMENT = 0.8
 
 def item_shingles(items: DataFrame) -> DataFrame:
     return (
-        items.select("item_id", words(F.col("text")).alias("words"))
-        .select("item_id", distinct_shingles("words").alias("item_shingles"))
+        items.select("item_id", word_line(F.col("text")).alias("line"))
+        .select("item_id", F.array_distinct(shingles("line")).alias("item_shingles"))
         .filter(F.size("item_shingles") > 0)
         .withColumn("n_shingles", F.size("item_shingles"))
     )
@@ -39,8 +39,9 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
     an item's partition sets their number."""
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("hashes"))) + 1) - 1
     return (
-        items.select("item_id", words(F.col("text")).alias("words"))
-        .select("item_id", F.array_sort(F.array_distinct(shingle_hashes("words"))).alias("hashes"))
+        items.select("item_id", word_line(F.col("text")).alias("line"))
+        .select("item_id", F.transform(shingles("line"), lambda x: F.xxhash64(x)).alias("hashes"))
+        .select("item_id", F.array_sort(F.array_distinct("hashes")).alias("hashes"))
         .filter(F.size("hashes") > 0)
         .withColumn("width", (F.floor(largest * (1 - containment)) + 1).cast("int"))
         .select("item_id", F.explode(F.slice("hashes", F.lit(1), F.col("width"))).alias("shingle"))
@@ -52,8 +53,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     of them in the document, and ``containment``, their ratio."""
     by_shingle = item_sketches(items, containment).groupBy("shingle").agg(F.collect_set("item_id").alias("item_ids"))
     candidates = (
-        docs.select("doc_id", words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode(shingle_hashes("words")).alias("shingle"))
+        docs.select("doc_id", word_line(F.col("text")).alias("line"))
+        .select("doc_id", F.explode(shingles("line")).alias("shingle"))
+        .select("doc_id", F.xxhash64("shingle").alias("shingle"))
         .join(broadcast_if_small(by_shingle), "shingle")
         .select(F.col("doc_id").alias("candidate"), F.explode("item_ids").alias("item_id"))
         .distinct()
@@ -63,8 +65,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     return (
         docs.select("doc_id", "text")
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("candidate")))
-        .select("doc_id", "item_id", "n_shingles", "item_shingles", words(F.col("text")).alias("words"))
-        .withColumn("doc_shingles", distinct_shingles("words"))
+        .select("doc_id", "item_id", "n_shingles", "item_shingles", word_line(F.col("text")).alias("line"))
+        .withColumn("doc_shingles", shingles("line"))
         .select("doc_id", "item_id", "n_shingles", found.alias("n_found"))
         .filter(F.col("n_found") >= F.ceil(F.col("n_shingles") * F.lit(containment)))
         .groupBy("doc_id", "item_id")

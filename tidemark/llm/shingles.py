@@ -1,7 +1,4 @@
-"""Words and word shingles as column expressions.
-
-``tokens`` arguments are columns that hold :func:`words`, not the expression
-itself: it is read once for each shingle."""
+"""Word shingles as column expressions."""
 
 from __future__ import annotations
 
@@ -10,31 +7,18 @@ from pyspark.sql import functions as F
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
+#: Every word, with the shingle it starts.
+_SHINGLE = rf"(?=([^ ]++(?: [^ ]++){{{SHINGLE_WORDS - 1}}}))[^ ]++"
 
 
-def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits, in order; none for null."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.filter(parts, lambda w: w != "")
-
-
-def shingle_starts(tokens: str) -> Column:
-    """Start of each shingle, counted from 1. A text of one to four words
-    has one shingle, all its words; an empty text has none."""
-    last = F.greatest(F.size(tokens) - (SHINGLE_WORDS - 1), F.lit(1))
-    return F.when(F.size(tokens) > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-
-
-def shingle_hashes(tokens: str) -> Column:
-    """64-bit hash of every shingle, in text order."""
-    return F.transform(
-        shingle_starts(tokens),
-        lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(-1, SHINGLE_WORDS - 1)]),
-    )
+def word_line(text: Column) -> Column:
+    """Lower-case runs of letters and digits with one space between them."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]++", " "))
 
 
-def distinct_shingles(tokens: str) -> Column:
-    """The different shingles of a text as strings."""
-    return F.array_distinct(
-        F.transform(shingle_starts(tokens), lambda i: F.array_join(F.slice(tokens, i, SHINGLE_WORDS), " "))
-    )
+def shingles(line: str) -> Column:
+    """The shingles of a column that holds :func:`word_line`, in text order.
+    A text of one to four words has one, all its words; an empty text none."""
+    found = F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+    short = F.when(F.col(line) == "", F.array().cast("array<string>")).otherwise(F.array(line))
+    return F.when(F.regexp_like(line, F.lit(rf"^(?:[^ ]++ ){{{SHINGLE_WORDS - 1}}}")), found).otherwise(short)
