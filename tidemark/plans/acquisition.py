@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.html import hrefs
+from tidemark.functions.json_text import canonical_json
 from tidemark.functions.text import table_name_of
 from tidemark.operators import mirror
 from tidemark.operators.cleaning import clean_observation_rows
@@ -233,7 +234,7 @@ def snapshot_api_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     whitespace and escapes normalised, numbers by value), so the window
     carries short digests, not bodies."""
     docs = read_table(spark, tables_dir, "population_docs")
-    canon = F.to_json(F.try_parse_json(F.col("body")))
+    canon = canonical_json(spark, F.col("body"))
     keyed = docs.select("doc_id", "source_url", "fetched_at", F.sha2(canon, 256).alias("h"))
     w = Window.partitionBy("source_url").orderBy("fetched_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last(F.col("h"), ignorenulls=True).over(w)
@@ -263,6 +264,10 @@ def ingest_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- file scans
+# Most landed files whose names are sent to every task that reads downloads.
+LANDED_MAX_ROWS = 1_000_000
+
+
 def landed_contents(fetches: DataFrame, prefix: str = "px.data.", final: DataFrame | None = None) -> DataFrame:
     """Landed files whose name starts with ``prefix``, with their bytes:
     ``source_url, name, content``. The replay names one download holding
@@ -271,7 +276,9 @@ def landed_contents(fetches: DataFrame, prefix: str = "px.data.", final: DataFra
     computed."""
     final = (FetchReplay(fetches).final() if final is None else final).filter(F.col("name").startswith(prefix))
     contents = fetches.select(F.col("fetch_id").alias("fetch_order"), "content")
-    return final.select("source_url", "name", "fetch_order").join(contents, "fetch_order").select(
+    # The short list of landed files goes to the bytes, not the other way round.
+    landed = broadcast_if_small(materialize(final.select("source_url", "name", "fetch_order")), LANDED_MAX_ROWS)
+    return contents.join(landed, "fetch_order").select(
         "source_url", "name", "content"
     )
 
@@ -380,13 +387,15 @@ def mirror_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, every run counted as failing and no files."""
     replay = FetchReplay(read_table(spark, tables_dir, "fetches"))
     runs = replay.runs
-    last_ok = runs.filter("ok").groupBy("source_url").agg(F.max("started").alias("last_success_at"))
+    last_ok = runs.filter("ok").groupBy("source_url").agg(
+        F.max("started").alias("last_success_at"), F.max("seq").alias("last_success")
+    )
     per_dir = runs.join(last_ok, "source_url", "left").groupBy("source_url").agg(
         F.count(F.lit(1)).alias("runs"),
         F.max("started").alias("last_run_at"),
         F.max("last_success_at").alias("last_success_at"),
         F.sum(
-            F.when(~F.col("ok") & (F.col("last_success_at").isNull() | (F.col("started") > F.col("last_success_at"))), 1)
+            F.when(~F.col("ok") & (F.col("last_success_at").isNull() | (F.col("seq") > F.col("last_success"))), 1)
             .otherwise(0)
         ).cast("bigint").alias("failures_since_success"),
     )

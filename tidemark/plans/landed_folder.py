@@ -26,6 +26,7 @@ from tidemark.operators.cleaning import add_lineage, strip_column_names
 from tidemark.sources.delimited import header_of, read_delimited_dir
 from tidemark.sources.tables import read_output, replace_table
 from tidemark.streaming.incremental import glob_escape
+from tidemark.streaming.workspace import MAX_FILE_AGE
 
 
 def landed_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -70,7 +71,7 @@ def raw_stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
         stream = (
             spark.readStream.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_rescued_data").option("pathGlobFilter", glob_escape(name))
-            .option("maxFileAge", "3650d").json(folder)
+            .option("maxFileAge", MAX_FILE_AGE).json(folder)
         )
     else:
         stream = read_delimited_dir(spark, folder, glob_escape(name), header_of(spark, path), streaming=True)

@@ -41,7 +41,7 @@ from tidemark.streaming.incremental import (
     run_clean_facts,
     run_population,
 )
-from tidemark.streaming.workspace import fresh_folder
+from tidemark.streaming.workspace import MAX_FILE_AGE, fresh_folder
 
 # Driver threads used to overlap independent table writes.
 WRITE_WORKERS = 8
@@ -83,7 +83,7 @@ def landed_lines(files: DataFrame) -> DataFrame:
     body = F.when(F.get("lines", n - 1) == "", F.slice("lines", 1, n - 1)).otherwise(F.col("lines"))
     header = F.transform(F.split(F.get(F.col("lines"), 0), "\t", -1), lambda h: F.trim(h))
     return lines.select(
-        "table_name", "source_url", "name", header.alias("header"), F.posexplode(body).alias("idx", "raw_line")
+        "table_name", "source_url", "name", header.alias("header"), F.posexplode_outer(body).alias("idx", "raw_line")
     ).filter(F.col("idx") > 0).select(
         "table_name", "source_url", "name", (F.col("idx") + 1).alias("line"), "header",
         F.split("raw_line", "\t", -1).alias("fields"), "raw_line",
@@ -112,11 +112,11 @@ def table_generations(final: DataFrame) -> DataFrame:
     return fp.select("table_name", F.lower(generation).alias("generation"), "names")
 
 
-def _written_generations(spark: SparkSession, root: str) -> set[str]:
-    """Paths of raw table generations recorded in the manifest."""
+def _written_generations(spark: SparkSession, root: str) -> dict[str, str]:
+    """Paths of complete raw tables by generation folder, as recorded."""
     if not _exists(spark, f"{root}/raw/_manifest"):
-        return set()
-    return {r.path for r in spark.read.parquet(f"{root}/raw/_manifest").select("path").distinct().collect()}
+        return {}
+    return {r.generation: r.path for r in spark.read.parquet(f"{root}/raw/_manifest").select("generation", "path").collect()}
 
 
 def run_concurrently(jobs, workers: int = WRITE_WORKERS) -> None:
@@ -140,9 +140,11 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
     if clashes:
         final.unpersist()
         raise ValueError(f"file names collide on table names: {sorted(clashes)}")
-    written = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation}") for g in gens]
-    done = _written_generations(spark, root)
-    todo = [(t, p) for t, p in written if p not in done]
+    # A table stopped while it was written is written anew beside the rest.
+    done, attempt = _written_generations(spark, root), uuid.uuid4().hex[:12]
+    folders = [(g.table_name, f"{root}/raw/{g.table_name}/generation={g.generation}") for g in gens]
+    written = [(t, done.get(f, f"{f}/attempt={attempt}")) for t, f in folders]
+    todo = [(t, f, p) for (t, f), (_, p) in zip(folders, written) if f not in done]
     if todo:
         # All lines are written once in long form, partitioned by table
         # name; each raw table then reads only its own partition.
@@ -154,7 +156,7 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
             cols = headers.setdefault(r.table_name, [])
             cols.extend(h for h in r.header if h not in cols and h != "")
 
-        def writer(table: str, path: str):
+        def writer(table: str, generation: str, path: str):
             def job():
                 rows = lines.filter(F.col("table_name") == table)
                 pos = {c: F.array_position("header", c) for c in headers.get(table, [])}
@@ -165,13 +167,13 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
                     F.col("name").alias("source_file"),
                     F.current_timestamp().alias("ingested_at"),
                 ).write.parquet(path)
+                # Each table has its own folder of the manifest: tables finish side by side.
+                spark.range(1).select(
+                    F.lit(generation).alias("generation"), F.lit(path).alias("path"), F.current_timestamp().alias("written_at")
+                ).write.mode("append").parquet(f"{root}/raw/_manifest/table_name={table}")
             return job
 
-        run_concurrently([writer(t, p) for t, p in todo])
-        manifest = spark.createDataFrame(todo, "table_name string, path string").withColumn(
-            "written_at", F.current_timestamp()
-        )
-        manifest.coalesce(1).write.mode("append").parquet(f"{root}/raw/_manifest")
+        run_concurrently([writer(*x) for x in todo])
     final.unpersist()
     return written
 
@@ -183,7 +185,7 @@ def start_clean_raw_facts(spark: SparkSession, raw_path: str):
     unchanged one appends nothing on a rerun. Returns ``(query, path)``."""
     out, progress = f"{raw_path}/_clean", f"{raw_path}/_clean_progress"
     schema = spark.read.parquet(raw_path).schema
-    stream = spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(raw_path)
+    stream = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(raw_path)
     # A file whose header lacks a data column reads it as NULL.
     for c in ("series_id", "year", "period", "value", "footnote_codes"):
         if c not in stream.columns:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import ALLDATA_FILE, CURRENT_FILE
 from tidemark.operators.latest import latest_by_key
+from tidemark.operators.lookups import broadcast_if_small
 from tidemark.plans import inputs
 from tidemark.plans.catalog import merge_series_catalog
 
@@ -94,7 +95,7 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return per_series.select(
         "series_id", "first_year", "last_year", "years",
-        (F.col("last_year") - F.col("first_year") + 1 - F.col("years")).cast("bigint").alias("missing_years"),
+        (F.col("last_year").cast("bigint") - F.col("first_year") + 1 - F.col("years")).cast("bigint").alias("missing_years"),
         F.col("rows").cast("bigint").alias("rows"),
     )
 
@@ -180,14 +181,13 @@ def series_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per series in each file and their share of the file's rows.
 
     File totals come from the per-series counts (one tiny aggregate) and are
-    joined back, rather than through a window partitioned by file, which
-    would put every series of a file into one task. Adaptive execution sees
-    the measured size of the totals and broadcasts them."""
+    sent to every task after a check of their number: a shuffle by file would
+    put every series of a file into one task."""
     counts = inputs.clean_facts(spark, tables_dir).groupBy("source_file", "series_id").agg(
         F.count(F.lit(1)).alias("rows")
     )
     totals = counts.groupBy("source_file").agg(F.sum("rows").alias("__total"))
-    joined = counts.join(totals, "source_file")
+    joined = counts.join(broadcast_if_small(totals), "source_file")
     return joined.select(
         "source_file", "series_id", "rows", (F.col("rows") / F.col("__total")).cast("double").alias("share")
     )
@@ -215,9 +215,9 @@ def series_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select(
         "series_id",
         F.floor(F.col("first") / 4).cast("int").alias("first_year"),
-        (F.col("first") % 4 + 1).cast("int").alias("first_quarter"),
+        (F.pmod("first", F.lit(4)) + 1).cast("int").alias("first_quarter"),
         F.floor(F.col("last") / 4).cast("int").alias("last_year"),
-        (F.col("last") % 4 + 1).cast("int").alias("last_quarter"),
+        (F.pmod("last", F.lit(4)) + 1).cast("int").alias("last_quarter"),
         "quarters",
         (F.col("last") - F.col("first") + 1 - F.col("quarters")).alias("missing_quarters"),
         F.col("rows").cast("bigint").alias("rows"),

@@ -87,11 +87,11 @@ def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("points"),
         F.regr_slope("value_sum", "year").alias("slope"),
         F.regr_intercept("value_sum", "year").alias("intercept"),
-        (F.max("year") + 1).alias("next_year"),
+        (F.max("year").cast("bigint") + 1).alias("next_year"),
     )
     # Sums are per year, so three points always span at least two years.
     return fit.filter(F.col("points") >= 3).select(
-        "series_id", "points", "slope", "intercept", F.col("next_year").cast("int").alias("next_year"),
+        "series_id", "points", "slope", "intercept", F.col("next_year").try_cast("int").alias("next_year"),
         (F.col("intercept") + F.col("slope") * F.col("next_year")).alias("forecast"),
     )
 
@@ -111,7 +111,7 @@ def profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("value_sum").alias("mean"),
         F.stddev_pop("value_sum").alias("sd"),
         F.regr_slope("value_sum", "year").alias("slope"),
-        (F.max("year") - F.min("year") + 1).alias("span"),
+        (F.max("year").cast("bigint") - F.min("year") + 1).alias("span"),
     )
     scale = F.greatest(F.abs(F.col("mean")), F.lit(1e-9))
     return per.select(
@@ -134,19 +134,17 @@ def series_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     # k-means passes over its input many times; a reliable checkpoint of
     # the per-series features keeps those passes off the raw observations.
     feats = materialize(profile_features(spark, tables_dir))
-    # Extreme relative trends would dominate the distance; clip to a range.
-    clipped = feats.select(
-        "series_id", "years", "level",
-        F.greatest(F.least("trend", F.lit(10.0)), F.lit(-10.0)).alias("trend"),
-        F.least("variability", F.lit(10.0)).alias("variability"),
-        "coverage",
+    # Extreme relative trends would dominate the distance, so the model sees
+    # them on a log scale; the result has them as they are.
+    scaled = feats.withColumn("log_trend", F.signum("trend") * F.log1p(F.abs("trend"))).withColumn(
+        "log_variability", F.log1p("variability")
     )
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["level", "trend", "variability", "coverage"], outputCol="raw"),
+        VectorAssembler(inputCols=["level", "log_trend", "log_variability", "coverage"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=PROFILE_CLUSTERS, seed=PROFILE_SEED, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(clipped)
-    return model.transform(clipped).select(
+    model = pipeline.fit(scaled)
+    return model.transform(scaled).select(
         "series_id", F.col("cluster").cast("int").alias("cluster"), "years", "level", "trend", "variability", "coverage"
     )

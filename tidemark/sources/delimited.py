@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.streaming.workspace import MAX_FILE_AGE
+
 # Columns of the observation data files, in file order.
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 
@@ -36,7 +38,7 @@ def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -
     header = F.transform(F.split(F.get(F.col("lines"), 0), "\t", -1), lambda h: F.trim(h))
     prepared = text.select("source_url", "name", header.alias("header"), body.alias("body"))
     exploded = prepared.select(
-        "source_url", "name", "header", F.posexplode("body").alias("idx", "raw_line")
+        "source_url", "name", "header", F.posexplode_outer("body").alias("idx", "raw_line")
     ).filter(F.col("idx") > 0)
     fields = F.split(F.col("raw_line"), "\t", -1)
     out = [
@@ -75,6 +77,8 @@ def read_delimited_dir(
         [StructField(h, StringType()) for h in header] + [StructField("_rescued_data", StringType())]
     )
     reader = spark.readStream if streaming else spark.read
+    if streaming:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
     return (
         reader.format("csv")
         .schema(schema)

@@ -27,25 +27,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with the batch result ``df``.
 
-    Each run writes a new ``version=<n>`` folder and readers take the
-    highest version (:func:`read_output`), so a replacement never deletes
-    files an earlier run wrote and a reader never sees a half-written table.
+    Each run writes a new ``version=<n>`` folder and then names it in the
+    list ``_versions``, whose last entry readers take (:func:`read_output`).
+    So a replacement never deletes files an earlier run wrote, a reader never
+    sees a half-written table, and an empty result replaces a table too.
     Returns the folder written."""
-    folder = f"{path.rstrip('/')}/version={time.time_ns():020d}"
+    version = time.time_ns()
+    folder = f"{path.rstrip('/')}/version={version:020d}"
     df.write.parquet(folder)
+    named = df.sparkSession.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+    named.write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
     return folder
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append the batch result ``df`` to the table at ``path``."""
-    df.write.mode("append").parquet(path)
-
-
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written by :func:`replace_table`."""
-    versions = spark.read.parquet(path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == latest).drop("version")
+    latest = spark.read.parquet(f"{path.rstrip('/')}/_versions").agg(F.max_by("folder", "version")).first()[0]
+    return spark.read.parquet(latest)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import ALLDATA_FILE, CURRENT_FILE, clean_observation_rows
+from tidemark.streaming.workspace import MAX_FILE_AGE
 
 FACT_TABLES = {"pr_data_current": CURRENT_FILE, "pr_data_alldata": ALLDATA_FILE}
 FACT_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes", "source_file")
@@ -35,7 +36,7 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     skipped for their age. A table stored as one file is streamed from its
     folder, restricted to that file name."""
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(batch.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = batch.inputFiles()

@@ -12,6 +12,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# File streams skip files this much older than the newest one. The span
+# reaches back past 1970, so restored and archived files are read too.
+MAX_FILE_AGE = "40000d"
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
