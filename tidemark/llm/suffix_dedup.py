@@ -38,9 +38,9 @@ from tidemark.shipping import ship_package
 MATCH, ANCHOR, PIECE = 50, 31, 11
 CHOICES = MATCH - ANCHOR + 1
 #: Bytes of text that a task works on at once, and that a bucket stands for.
-BATCH_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
+BATCH_BYTES, BUCKET_BYTES = 4_000_000, 6_000_000
 #: Strings in a batch of the index.
-INDEX_BATCH = 500_000
+INDEX_BATCH = 300_000
 NO_ID = np.iinfo(np.int64).max
 
 _ENTRY = [("doc", np.int64), ("start", np.int32), ("anchor", np.uint32), ("more", np.uint16), ("before", np.uint8), ("n", np.uint8)]
@@ -94,10 +94,13 @@ def ranges_frame(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.D
     return pd.DataFrame({"doc_id": docs, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
+_ZSTD = pa.Codec("zstd", compression_level=7)
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed value."""
     data = b"".join(a.tobytes() for a in arrays)
-    return len(data).to_bytes(4, "big") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(4, "big") + _ZSTD.compress(data, asbytes=True)
 
 
 def pack_entries(entries: np.ndarray, around: np.ndarray) -> bytes:
@@ -195,6 +198,8 @@ def bucket_matches(values: list[bytes]) -> pd.DataFrame:
     last = np.r_[new[1:], len(key)] - 1
     shared = order[np.repeat(doc[new] != doc[last], last - new + 1)]
     shared = shared[np.argsort(entries["doc"][shared], kind="stable")]
+    around = around[spread(at[shared], size[shared])]
+    at[shared] = np.cumsum(size[shared]) - size[shared]
     hashes, family, found = RangeHashes(around), SuffixFamily(), []
     begin = 0
     while begin < len(shared):
