@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import shingles, word_line
-from tidemark.llm.steps import broadcast_if_small
+from tidemark.llm.steps import broadcast_if_small, settled
 
 #: Share of an item's shingles that a document must have.
 CONTAINMENT = 0.8
@@ -77,8 +77,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no item."""
-    hit = contained_items(docs, items).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
+    hit = settled(contained_items(docs, items).select(F.col("doc_id").alias("hit_id")).distinct())
+    return docs.join(broadcast_if_small(hit), docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.steps import broadcast_if_small, settled
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Parts over which the copies of one text are spread.
 SALTS = 256
@@ -50,17 +52,24 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, once each, with all their columns."""
-    stay = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_sha"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    """The rows of ``docs`` that stay, with all their columns. Of rows that
+    repeat an id and its text, one stays."""
+    changes = settled(
+        duplicate_groups(docs)
+        .groupBy(F.col("doc_id").alias("at_id"), F.col("text_sha256").alias("at_sha"), "kept")
+        .agg(F.count("*").alias("n"))
+        .filter("NOT kept OR n > 1")
+    )
     body = F.regexp_replace(F.coalesce("row.text", F.lit("")), WHITE_SPACE, " ")
-    rows = rows.select("row", F.col("row.doc_id").alias("id"), F.sha2(body, 256).alias("sha"))
-    once = Window.partitionBy("id", "sha").orderBy("id")
-    return (
-        rows.join(stay.distinct(), F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("sha") == F.col("stay_sha")), "left_semi")
-        .withColumn("nth", F.row_number().over(once))
-        .filter("nth = 1")
-        .select("row.*")
+    same = F.col("row.doc_id").eqNullSafe(F.col("at_id")) & (F.sha2(body, 256) == F.col("at_sha"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    stay = rows.join(broadcast_if_small(changes), same, "left_anti").select("row.*")
+    repeated = changes.filter("kept")
+    if repeated.isEmpty():
+        return stay
+    once = Window.partitionBy("at_id", "at_sha").orderBy(F.xxhash64("row"))
+    return stay.union(
+        rows.join(broadcast_if_small(repeated), same).withColumn("nth", F.row_number().over(once)).filter("nth = 1").select("row.*")
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.groups import components, with_first
 from tidemark.llm.hashing import RangeHashes, mixed
-from tidemark.llm.steps import settled
+from tidemark.llm.steps import broadcast_if_small, settled
 from tidemark.shipping import ship_package
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -199,8 +199,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that a class has besides its first."""
-    gone = near_duplicate_classes(docs).filter("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")
+    gone = settled(near_duplicate_classes(docs).filter("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct())
+    return docs.join(broadcast_if_small(gone), docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
