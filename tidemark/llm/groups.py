@@ -22,29 +22,34 @@ def with_first(rows: DataFrame, key: str, row_id: str, name: str) -> DataFrame:
     return salted.join(firsts, [key, "salt"]).drop("salt")
 
 
+def both_ends(edges: DataFrame) -> DataFrame:
+    """Every edge (u, v) in both directions."""
+    back = F.struct(F.col("v").alias("u"), F.col("u").alias("v"))
+    return edges.select(F.inline(F.array(F.struct("u", "v"), back)))
+
+
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one other, which points at none."""
+    ends = edges.select(F.explode(F.array(*[
+        F.struct(F.col(end).alias("node"), F.lit(points).alias("points")) for end, points in (("u", 1), ("v", 0))
+    ])).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.points").alias("out"), F.count("*").alias("n"))
+    return nodes.filter("out > 1 OR out = 1 AND n > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): each linked ``id`` with the
     smallest id it is connected to as ``class_id``.
 
     Every round points nodes at the smallest of their neighbours, first the
-    larger neighbours of each node, then the smaller ones, until all of a
-    component point at its smallest node (large-star and small-star)."""
+    larger neighbours of each node, then the smaller ones (large-star and
+    small-star), until all of a component point at its smallest node."""
     edges = settled(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct())
-    state = None
-    while True:
-        both = edges.union(edges.select(F.col("v"), F.col("u")))
+    while not are_stars(edges):
+        both = both_ends(edges)
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        edges = settled(
-            small.select("u", F.col("m").alias("v"))
-            .union(small.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-            .distinct()
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("class_id")).union(
-                edges.select(F.col("v"), F.col("v")).distinct()
-            )
-        state = now
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.withColumn("m", F.min("v").over(Window.partitionBy("u")))
+        ends = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+        edges = settled(small.select(F.inline(ends)).filter("u != v").distinct())
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("class_id")).union(edges.select(F.col("v"), F.col("v")).distinct())

@@ -172,7 +172,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id`` and ``class_id``,
     the smallest id of its class."""
-    sketches = settled(with_first(sketched(docs), "same", "doc_id", "node").drop("same"))
+    sketches = settled(with_first(settled(sketched(docs)), "same", "doc_id", "node").drop("same"))
     pairs = settled(candidate_pairs(sketches.filter("doc_id = node").select("doc_id", "sketches")))
 
     @F.pandas_udf("double")
