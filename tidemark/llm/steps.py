@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.streaming.workspace import work_root
@@ -16,6 +19,20 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Seconds until Spark has let go of plans that Python no longer uses.
+RELEASE_SECONDS = 2
+
+
+def free_disk(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that are done.
+
+    It does so once the driver collects their plans as garbage. A driver with
+    free memory may not do that before the disks of the executors are full."""
+    gc.collect()
+    time.sleep(RELEASE_SECONDS)
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Most rows of a table that is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 

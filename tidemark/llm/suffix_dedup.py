@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import RangeHashes, mixed
-from tidemark.llm.steps import settled
+from tidemark.llm.steps import free_disk, settled
 from tidemark.shipping import ship_package
 
 #: Bytes of a match, of an anchor and of the pieces that select it.
@@ -277,7 +277,9 @@ def cut_text(text: bytes, starts: list[int], ends: list[int]) -> tuple[int, int,
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, ``kept`` (the
     bytes that are left), n_bytes, n_removed, n_spans."""
-    ranges = settled(repeated_ranges(docs)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    found = settled(repeated_ranges(docs))
+    free_disk(docs.sparkSession)  # the entries are larger than the texts
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
