@@ -19,8 +19,9 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-#: Seconds until Spark has let go of plans that Python no longer uses.
-RELEASE_SECONDS = 2
+#: Python lets go of a plan about a second late, and Spark of what the plan
+#: holds one collection after that.
+RELEASE_ROUNDS, RELEASE_SECONDS = 3, 1.5
 
 
 def free_disk(spark: SparkSession) -> None:
@@ -29,8 +30,9 @@ def free_disk(spark: SparkSession) -> None:
     It does so once the driver collects their plans as garbage. A driver with
     free memory may not do that before the disks of the executors are full."""
     gc.collect()
-    time.sleep(RELEASE_SECONDS)
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(RELEASE_ROUNDS):
+        time.sleep(RELEASE_SECONDS)
+        spark.sparkContext._jvm.System.gc()
 
 
 #: Most rows of a table that is sent to every executor.
