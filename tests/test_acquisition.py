@@ -277,3 +277,14 @@ def test_downloads_are_stored_once_and_checked(spark, scratch_dir):
     with pytest.raises(Exception, match="fetch failed"):
         require_ok(stored).collect()
     assert require_ok(stored.filter("status = 200")).count() == 1
+
+
+def test_landing_takes_mounted_folders_only():
+    from tidemark.sources.landing import mounted_folder
+
+    assert mounted_folder("/data/landing") == "/data/landing"
+    assert mounted_folder("file:///data/landed%20files") == "/data/landed files"
+    assert mounted_folder("file:/data/landing") == "/data/landing"
+    for address in ("s3a://bucket/landing", "hdfs://host/landing", "file://host/landing"):
+        with pytest.raises(ValueError, match="mounted file system"):
+            mounted_folder(address)

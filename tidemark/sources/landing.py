@@ -7,14 +7,20 @@ untouched, so a rerun (or a retried task) changes nothing. Unsafe names
 (with a path separator, or '.' and '..') are never written. Files are not
 deleted here: names a mirror no longer lists are reported as removed and
 left for the operator's retention policy.
+
+Targets are folders of a file system that every executor has mounted, as a
+path or a ``file:`` address. Any other address, such as one of an object store,
+fails the job: Python would take it for a folder beside the worker.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +34,17 @@ def _safe(name: str) -> bool:
     return bool(name) and "/" not in name and "\\" not in name and name not in (".", "..")
 
 
+def mounted_folder(target: str) -> str:
+    """The path of a target folder; ValueError if it is not on a mounted
+    file system."""
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", target):
+        return target
+    address = urlsplit(target)
+    if address.scheme != "file" or address.netloc not in ("", "localhost"):
+        raise ValueError(f"files cannot be landed in {target}: not a folder of a mounted file system")
+    return unquote(address.path)
+
+
 def _same_bytes(path: str, content: bytes) -> bool:
     try:
         if os.path.getsize(path) != len(content):
@@ -46,12 +63,13 @@ def _write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not _safe(name):
                 out.append((target, name, "rejected", len(data)))
                 continue
-            path = os.path.join(target, name)
+            folder = mounted_folder(target)
+            path = os.path.join(folder, name)
             if _same_bytes(path, data):
                 out.append((target, name, "unchanged", len(data)))
                 continue
-            os.makedirs(target, exist_ok=True)
-            tmp = os.path.join(target, f".{name}.{uuid.uuid4().hex}.tmp")
+            os.makedirs(folder, exist_ok=True)
+            tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
             with open(tmp, "wb") as fh:
                 fh.write(data)
             existed = os.path.exists(path)
