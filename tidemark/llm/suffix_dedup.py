@@ -38,7 +38,7 @@ from tidemark.shipping import ship_package
 MATCH, ANCHOR, PIECE = 50, 31, 11
 CHOICES = MATCH - ANCHOR + 1
 #: Bytes of text that a task works on at once, and that a bucket stands for.
-BATCH_BYTES, BUCKET_BYTES = 4_000_000, 6_000_000
+BATCH_BYTES, BUCKET_BYTES = 2_000_000, 6_000_000
 #: Strings in a batch of the index.
 INDEX_BATCH = 300_000
 NO_ID = np.iinfo(np.int64).max
