@@ -202,3 +202,29 @@ def test_uncommitted_part_files_are_never_read(spark, scratch_dir):
     got = read_clean_facts(spark, out)
     assert got.filter(F.col("series_id") == "GHOST").count() == 0
     assert_frames_equal(got, batch_clean(spark, flat))
+
+
+def test_snapshot_replaces_the_batches_before_it(spark, scratch_dir):
+    log = ChangeLog(f"{scratch_dir}/snapshots", ["k"])
+
+    def write(batch_id, rows):
+        log.write_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
+
+    def table():
+        return sorted((r.k, r.v) for r in log.read(spark).collect())
+
+    write(0, [("a", 1), ("b", 1)])
+    write(1, [("a", 2)])
+    write(2, [("c", 5)])
+    log.compact(spark)
+    assert table() == [("a", 2), ("b", 1), ("c", 5)]
+    assert list(log.current_folders(spark)) == [2]
+    write(1, [("a", 9)])  # replayed after a restart
+    write(2, [("c", 9)])
+    write(3, [("b", 7)])
+    assert table() == [("a", 2), ("b", 7), ("c", 5)]
+    assert sorted(log.current_folders(spark)) == [2, 3]
+    log.compact(spark)
+    log.compact(spark)
+    assert table() == [("a", 2), ("b", 7), ("c", 5)]
+    assert list(log.current_folders(spark)) == [3]
