@@ -35,18 +35,20 @@ def _unquote(v: Column) -> Column:
 
 
 def href_of(tag: Column) -> Column:
-    """The value of the first ``href`` attribute of a start tag, without its
-    quotes, or NULL when there is none."""
+    """The value of the first ``href`` attribute of a start tag as written,
+    or NULL when there is none."""
     attrs = F.substring(tag, 3, 1 << 30)
     names = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE_PATTERN), F.lit(1))
     values = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE_PATTERN), F.lit(2))
     pairs = F.arrays_zip(names.alias("n"), values.alias("v"))
     hrefs = F.filter(pairs, lambda p: F.lower(p["n"]) == F.lit("href"))
-    first = F.get(hrefs, 0)
-    return F.when(first.isNotNull(), _unquote(first["v"]))
+    return F.get(hrefs, 0)["v"]
 
 
 def hrefs(html: Column) -> Column:
-    """Non-empty href values of a page's anchors, in document order."""
-    found = F.transform(anchor_tags(html), href_of)
+    """Non-empty href values of a page's anchors, in document order.
+
+    Quotes are taken off in a pass of their own, as that repeats its input:
+    within :func:`href_of` it would search the attributes again each time."""
+    found = F.transform(F.transform(anchor_tags(html), href_of), _unquote)
     return F.filter(found, lambda h: h.isNotNull() & (F.length(h) > 0))
