@@ -132,6 +132,36 @@ def test_near_duplicate_classes(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_copies_of_one_text_that_differ_among_themselves(spark):
+    rng = random.Random(8)
+    base = [str(rng.randrange(10**6)) for _ in range(240)]
+    texts = [" ".join(base)] + [" ".join(edited(rng, base, 5)) for _ in range(600)]
+    assert near_dedup.similarity(texts[1], texts[2]) < near_dedup.SIMILARITY
+    assert all(near_dedup.similarity(texts[0], t) >= near_dedup.SIMILARITY for t in texts)
+    # In the first class that text has the smallest id, in the second one in the middle.
+    other = [t.replace("1", "one") for t in texts]
+    rows = [(i, t, None, "", "") for i, t in enumerate(texts)] + [(1000 + (i + 300) % 601, t, None, "", "") for i, t in enumerate(other)]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(got) == 1202 and all(r["class_id"] == r["doc_id"] // 1000 * 1000 for r in got)
+
+
+def test_bitmaps_leave_out_no_link():
+    import numpy as np
+
+    rng = random.Random(9)
+    texts = []
+    for size in (1, 5, 20, 36, 37, 68, 69, 132, 260):
+        base = [str(rng.randrange(10**6)) for _ in range(size)]
+        texts += [" ".join(edited(rng, base, k // 3)[: max(1, size - k)]) for k in range(6)]
+    hashes = [near_dedup.labelled_shingles([t])[0] for t in texts]
+    found = {
+        frozenset((int(i), int(j)))
+        for i, others in near_dedup.possible_links(np.array([len(h) for h in hashes]), [near_dedup.bitmap(h) for h in hashes]) for j in others
+    }
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if near_dedup.similarity(texts[i], texts[j]) >= near_dedup.SIMILARITY]
+    assert len(pairs) > 40 and all(frozenset(p) in found for p in pairs)
+
+
 def test_similarity_heeds_order():
     rng = random.Random(6)
     words = [str(rng.randrange(10**6)) for _ in range(200)]

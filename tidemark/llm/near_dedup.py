@@ -8,9 +8,11 @@ sketches are candidates. A banded alignment of their shingles decides: their
 similarity is the number of shingles aligned in order, over the number in either
 text, and 0.8 or more makes a link. Linked texts form one class.
 
-Texts of the same words are one node. Within a bucket each node is compared with
-the smallest one and with its neighbour in an order that another sketch gives,
-which differs between buckets, so a pair meets again in other buckets.
+Texts of the same words are one node, and the nodes that share a sketch are a
+bucket. All of a bucket are compared with its smallest node first, which takes
+one comparison for each of many copies of one text. Then every pair that is still
+in different classes is compared, except where bitmaps of the shingles prove that
+the two differ too much. So no link within a bucket is missed.
 
 Texts of one to four words have one shingle, all their words. Null and empty
 texts are their own class each; so is a null id."""
@@ -36,8 +38,11 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SKETCHES, PARTS = 16, 3
 #: Characters that are sketched at once.
 BATCH_CHARS = 2_000_000
-#: Parts of a bucket that are sorted apart.
-BUCKET_PARTS = 64
+#: Comparing with one node of each bucket goes on while this share of the
+#: comparisons joins classes.
+PIVOT_GAIN = 0.1
+#: Nodes of a bucket that are compared with each other at once.
+BLOCK = 256
 
 _WORD = re.compile(r"\w+")
 _NONE = np.uint64(2**64 - 1)
@@ -148,47 +153,141 @@ def sketched(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes (doc_id, sketches) to compare."""
-    rows = nodes.select("doc_id", F.posexplode("sketches").alias("k", "sketch"), "sketches").select(
-        "doc_id",
-        F.xxhash64("k", "sketch").alias("bucket"),
-        F.element_at("sketches", (F.col("k") + 1) % SKETCHES + 1).alias("other"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(BUCKET_PARTS)).alias("part"),
-    )
-    part, bucket = Window.partitionBy("bucket", "part"), Window.partitionBy("bucket")
-    rows = rows.withColumn("first", F.min("doc_id").over(part)).withColumn(
-        "near", F.lag("doc_id").over(part.orderBy("other", "doc_id"))
-    )
-    firsts = (
-        rows.filter("doc_id = first")
-        .withColumn("first", F.min("doc_id").over(bucket))
-        .withColumn("near", F.lag("doc_id").over(bucket.orderBy("other", "doc_id")))
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids`` (doc_id)."""
+    return docs.select("doc_id", "text").join(broadcast_if_small(ids.distinct()), "doc_id", "left_semi")
+
+
+def bitmap(hashes: np.ndarray) -> bytes:
+    """One bit for each hash, in four to eight times as many bits."""
+    bits = np.zeros(max(64, 4 << (len(hashes) - 1).bit_length()), np.uint8)
+    bits[hashes & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def with_bitmaps(texts: DataFrame) -> DataFrame:
+    """doc_id, the number of shingles ``n`` and their bitmap ``bits``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [labelled_shingles([t])[0] for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(h) for h in hashes], "bits": [bitmap(h) for h in hashes]})
+
+    return texts.mapInPandas(run, "doc_id long, n long, bits binary")
+
+
+def possible_links(n: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text with those of no fewer shingles that may be similar enough.
+
+    Every bit that only one of two texts has is a shingle that the other lacks,
+    so no pair that is similar enough is left out."""
+    order = np.argsort(n, kind="stable")
+    lengths = np.array([len(x) for x in bits])[order]
+    for length in np.unique(lengths):
+        # Texts of the next length can be similar too: halves of their bitmap are laid on each other.
+        start, middle, end = np.searchsorted(lengths, [length, length + 1, 2 * length + 1])
+        own = np.frombuffer(b"".join(bits[i] for i in order[start:middle]), np.uint64).reshape(middle - start, -1)
+        longer = np.frombuffer(b"".join(bits[i] for i in order[middle:end]), np.uint64).reshape(end - middle, 2, -1 if end > middle else own.shape[1])
+        table, sizes = np.concatenate([own, longer[:, 0] | longer[:, 1]]), n[order[start:end]]
+        for i in range(middle - start):
+            last = np.searchsorted(sizes, sizes[i] / SIMILARITY + 1e-6, "right")
+            differ = np.bitwise_count(table[i + 1 : last] ^ table[i]).sum(axis=1, dtype=np.int64)
+            most = (sizes[i + 1 : last] + sizes[i]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+            yield order[start + i], order[start + i + 1 : start + last][differ <= most]
+
+
+def pairs_within(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b, low, high) of nodes in one bucket but different classes
+    that may be similar enough. ``rows`` has bucket, doc_id, class_id and
+    ``size``, the number of nodes in the bucket.
+
+    A large bucket is cut into blocks, and each two blocks meet in a task of
+    their own."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    cells = (
+        rows.join(with_bitmaps(texts_of(docs, rows.select("doc_id"))).dropDuplicates(["doc_id"]), "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .groupBy("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .agg(F.collect_list(F.struct("doc_id", "class_id", "block", "n", "bits")).alias("m"))
+        .select("i", "j", "m.doc_id", "m.class_id", "m.block", "m.n", "m.bits")
     )
-    both = rows.union(firsts).select("doc_id", F.explode(F.array("first", "near")).alias("to")).filter("doc_id != to")
-    return both.select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b")).distinct()
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for cell in batch.itertuples():
+                ids, classes, block = np.asarray(cell.doc_id), np.asarray(cell.class_id), np.asarray(cell.block)
+                for x, others in possible_links(np.asarray(cell.n), list(cell.bits)):
+                    y = others[(classes[others] != classes[x]) & ((cell.i == cell.j) | (block[others] != block[x]))]
+                    if len(y):
+                        yield pd.DataFrame({
+                            "a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y]),
+                            "low": np.minimum(classes[x], classes[y]), "high": np.maximum(classes[x], classes[y]),
+                        })
+
+    return cells.mapInPandas(run, "a long, b long, low long, high long").distinct()
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): ``doc_id`` and ``class_id``,
-    the smallest id of its class."""
-    sketches = settled(with_first(settled(sketched(docs)), "same", "doc_id", "node").drop("same"))
-    pairs = settled(candidate_pairs(sketches.filter("doc_id = node").select("doc_id", "sketches")))
+
+def linked_classes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``class_id`` and ``new_id`` of the classes that the similar ones of
+    ``pairs`` (a, b, low, high) join."""
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
 
-    texts = docs.select("doc_id", "text")
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     links = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .filter(alike("text_a", "text_b") >= SIMILARITY)
-        .select("a", "b")
+        .select(F.col("low").alias("a"), F.col("high").alias("b"))
     )
-    classes = components(links)
+    return settled(components(links).select(F.col("id").alias("class_id"), F.col("class_id").alias("new_id")))
+
+
+def renamed(rows: DataFrame, new: DataFrame) -> DataFrame:
+    """``rows`` with the ``new`` ids (class_id, new_id) of their classes."""
+    return rows.join(broadcast_if_small(new), "class_id", "left").withColumn("class_id", F.coalesce("new_id", "class_id")).drop("new_id")
+
+
+def node_classes(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and class_id of ``nodes`` (doc_id, sketches)."""
+    rows = nodes.select("doc_id", F.posexplode("sketches").alias("k", "sketch")).select(
+        F.xxhash64("k", "sketch").alias("bucket"), "doc_id", F.col("doc_id").alias("class_id")
+    )
+    classes = nodes.select("doc_id", F.col("doc_id").alias("class_id"))
+    pivots_join = True
+    while True:
+        buckets = rows.groupBy("bucket").agg(
+            F.min(F.struct("doc_id", "class_id")).alias("pivot"), F.count("*").alias("size"),
+            F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+        )
+        open_buckets = settled(buckets.filter("least < most").drop("least", "most"))
+        rows = settled(rows.join(broadcast_if_small(open_buckets), "bucket"))
+        if not pivots_join:
+            return renamed(classes, linked_classes(settled(pairs_within(rows, docs)), docs))
+        pairs = settled(
+            rows.filter("class_id != pivot.class_id")
+            .select(
+                F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"),
+                F.least("class_id", "pivot.class_id").alias("low"), F.greatest("class_id", "pivot.class_id").alias("high"),
+            )
+            .distinct()
+        )
+        new = linked_classes(pairs, docs)
+        classes = renamed(classes, new)
+        rows = renamed(rows.filter("doc_id != pivot.doc_id").drop("pivot", "size"), new)
+        pivots_join = new.filter("class_id != new_id").count() > PIVOT_GAIN * pairs.count()
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): ``doc_id`` and ``class_id``,
+    the smallest id of its class."""
+    sketches = settled(with_first(settled(sketched(docs)), "same", "doc_id", "node").drop("same"))
+    classes = node_classes(sketches.filter("doc_id = node").select("doc_id", "sketches"), docs).withColumnRenamed("doc_id", "id")
     nodes = sketches.select("doc_id", "node").distinct()
-    members = nodes.join(classes, nodes["node"] == classes["id"], "left").select(
+    members = nodes.join(classes.distinct(), nodes["node"] == classes["id"], "left").select(
         F.col("doc_id").alias("member"), F.coalesce("class_id", "node").alias("class_id")
     )
     return (
