@@ -103,6 +103,13 @@ def test_repeated_lines(spark):
     }
 
 
+def test_a_long_line_is_a_run_of_its_own(spark):
+    long = "This line is long enough to be a passage of its own in any text."
+    rows = [(i, t, None, "", "") for i, t in enumerate([f"a\n{long}\nb", f"c\n {long}\nd", long, f"{long}\ne\n{long}", "short", "short"])]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: (f"a\n{long}\nb", 0), 1: ("c\nd", 1), 2: ("", 1), 3: ("e", 2), 4: ("short", 0), 5: ("short", 0)}
+
+
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     words = list(words)
     for _ in range(edits):

@@ -5,7 +5,8 @@ neighbouring lines the one with the smallest hash is its fingerprint, so two
 equal windows always have the same one. Fingerprints are joined across all
 documents, each with the lines on both sides of it that complete the window, and
 the first position keeps its lines. Windows that repeat an earlier position and
-overlap extend each other both ways into one run, and the whole run goes.
+overlap extend each other both ways into one run, and the whole run goes. A line
+of 50 characters or more is a run of its own, whatever stands around it.
 
 Positions are ordered by doc_id, then by line, so a run may also repeat one of
 its own document. Null text is one empty line. Rows that repeat an id are one
@@ -21,23 +22,32 @@ from tidemark.llm.groups import SALTS
 
 #: Lines of the shortest run that is removed.
 RUN_LINES = 2
+#: Characters of the shortest line that is removed alone.
+LONE_CHARS = 50
 
 
 def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """The windows of each document: doc_id, ``at`` (its first line, from 0),
-    ``fingerprint`` and ``window``, which also covers the lines around it."""
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.xxhash64(F.trim(x)))
+    ``n_lines``, ``fingerprint`` and ``window``, which also covers the lines
+    around it. Long lines are windows too."""
+    texts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("texts"))
     blank = F.xxhash64(F.lit(""))
-    return (
-        docs.select("doc_id", lines.alias("lines")).filter(F.size("lines") >= run_lines)
+    runs = (
+        texts.select("doc_id", F.transform("texts", lambda x: F.xxhash64(F.trim(x))).alias("lines")).filter(F.size("lines") >= run_lines)
         .select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - run_lines)).alias("at"))
         .select("doc_id", "at", F.slice("lines", F.col("at") + 1, run_lines).alias("around"))
         .filter(F.exists("around", lambda x: x != blank))
         .select(
-            "doc_id", "at", F.array_min("around").alias("fingerprint"),
+            "doc_id", "at", F.lit(run_lines).alias("n_lines"), F.array_min("around").alias("fingerprint"),
             F.struct(F.array_position("around", F.array_min("around")).alias("place"), F.xxhash64("around").alias("lines")).alias("window"),
         )
     )
+    lone = (
+        texts.select("doc_id", F.posexplode("texts").alias("at", "line")).filter(F.length(F.trim("line")) >= LONE_CHARS)
+        .select("doc_id", "at", F.lit(1).alias("n_lines"), F.xxhash64(F.trim("line")).alias("fingerprint"))
+        .withColumn("window", F.struct(F.lit(0).cast("long").alias("place"), F.col("fingerprint").alias("lines")))
+    )
+    return runs.unionByName(lone)
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
@@ -52,7 +62,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     return (
         windows.join(firsts, keys).filter(position > F.col("first"))
         .groupBy("doc_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("at", F.col("at") + run_lines - 1)))).alias("gone"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("n_lines") - 1)))).alias("gone"))
     )
 
 
