@@ -7,7 +7,8 @@ equal values get equal pseudonyms in every document, and different values never
 share one. The names in mail addresses and the secret part of access keys are
 treated alike, letter for letter and digit for digit.
 
-Null and empty texts stay as they are. Values that fail their check stay too."""
+Null and empty texts stay as they are. Values that fail their check stay too. A
+card number or IBAN is also found with other numbers or words next to it."""
 
 from __future__ import annotations
 
@@ -177,6 +178,36 @@ RULES: dict[str, Callable[[str, bytes], str]] = {
 }
 
 
+def value_inside(text: str, kind: str, key: bytes) -> tuple[int, int, str] | None:
+    """Start, end and pseudonym of the card number or IBAN that is made of some
+    of the words of ``text``. Cards of 16 digits come first, then longer ones."""
+    words = [m.span() for m in re.finditer(r"[^ -]+", text)]
+    spans = [(a, b) for a, _ in (words if kind == "card" else words[:1]) for _, b in words if b > a]
+    sizes = {(a, b): sum(c not in " -" for c in text[a:b]) for a, b in spans}
+    for a, b in sorted(spans, key=lambda s: (kind == "card" and sizes[s] != 16, -sizes[s])):
+        if sizes[a, b] >= (13 if kind == "card" else 15) and (new := RULES[kind](text[a:b], key)) != text[a:b]:
+            return a, b, new
+    return None
+
+
+def replace_numbers(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms for all but mail addresses, and how many."""
+    parts, done, at, n = [], 0, 0, 0
+    while m := NUMBER.search(text, at):
+        kind, (start, at) = m.lastgroup, m.span()
+        new = RULES[kind](m[0], key)
+        if new == m[0] and kind in ("card", "iban"):
+            if found := value_inside(m[0], kind, key):
+                start, at, new = start + found[0], start + found[1], found[2]
+            else:  # another value may start at the next word
+                at = start + len(re.split("[ -]", m[0])[0])
+                continue
+        parts += [text[done:start], new]
+        n += new != text[start:at]
+        done = at
+    return "".join(parts) + text[done:], n
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with pseudonyms, and how many there are."""
     if not text:
@@ -185,13 +216,13 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
 
     def new(m: re.Match) -> str:
         nonlocal n
-        out = RULES[m.lastgroup or "email"](m[0], key)
+        out = _email(m[0], key)
         n += out != m[0]
         return out
 
     # Mail addresses come last: their digits are part of no number.
     if DIGIT.search(text):
-        text = NUMBER.sub(new, text)
+        text, n = replace_numbers(text, key)
     return EMAIL.sub(new, text) if "@" in text else text, n
 
 
