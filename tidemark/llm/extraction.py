@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tidemark.shipping import ship_package
 
-#: Elements whose content is never shown as text.
-HIDDEN = "script style noscript template head iframe svg canvas textarea select option object audio video math".split()
+#: Elements whose content is never shown as text. A head has no other text than
+#: these hold, and its end tag may be left out.
+HIDDEN = "script style noscript template title iframe svg canvas textarea select option object audio video math".split()
 #: Elements that hold no article text.
 BOILERPLATE = frozenset("nav footer aside form button menu dialog".split())
 #: Elements and class names that hold the article.
