@@ -50,4 +50,4 @@ def test_pieces_are_whole_lines():
     text = "word " * 30_000 + "\n" + "line\n" * 40_000
     found = list(fim.pieces(text))
     assert "".join(found) == text and max(map(len, found)) <= fim.PIECE_CHARS
-    assert all(piece.endswith("\n") for piece in found[3:])
+    assert all(piece.endswith("\n") for piece in found[20:])

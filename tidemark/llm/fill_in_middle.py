@@ -6,11 +6,11 @@ parts, so that a model learns to fill gaps. The cuts come from a hash of the
 document's id and a seed, so they never change.
 
 Texts are not assembled in memory. Each becomes pieces of whole lines, keyed by
-document and place in the output. One shuffle brings the pieces of a document
-together in that order, and they stream into a digest. The same partitions are
-then sorted by place in the source, which needs no second shuffle, and stream
-into the digest of the restored text: whether it equals the source shows that
-nothing was lost.
+document and place in the output. Repartitioning by document and sorting within
+partitions brings the pieces together in that order, and they stream into a
+digest. The same partitions are then sorted by place in the source, which needs no
+second shuffle, and stream into the digest of the restored text: whether it
+equals that of the source shows that nothing was lost.
 
 Null texts count as empty. Empty texts, and those that contain a mark
 themselves, stay as they are. A null id is hashed as an empty one; rows that
@@ -20,20 +20,30 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import batched, groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.shipping import ship_package
 
 #: Marks before the parts, in the order of the parts in the source.
 PREFIX, MIDDLE, SUFFIX = MARKS = "<P>", "<M>", "<S>"
-#: Most characters of a piece.
-PIECE_CHARS = 65_536
+#: Most characters of a piece, and pieces handed to Spark at once.
+PIECE_CHARS, ROWS = 8192, 1000
+
+#: Columns of a piece: where it belongs, its place in the output, its part of the
+#: source, and its text. Then follow the facts of the document, in a row of their own.
+KEY = "owner long, task int, row long, place long, part int, piece string"
+FACTS = "n long, form string, prefix_chars long, middle_chars long, output_sha256 string, output string"
+NO_FACTS = (None,) * 7
 
 
 def pieces(text: str) -> Iterator[str]:
@@ -70,51 +80,58 @@ def arranged(doc_id: object, text: str, seed: int, rate: int, suffix_first: int)
     return (lines, "psm", a, b - a), prefix + suffix + middle
 
 
-def keyed_pieces(partition: int, rows: Iterator, **rule: int) -> Iterator[tuple]:
-    """The pieces of all documents by (owner, partition, row, place). Place 0
-    has the facts."""
-    for row, (doc_id, text, owner) in enumerate(rows):
-        facts, parts = arranged(doc_id, text, **rule)
-        yield (owner, partition, row, 0), (doc_id, *facts)
-        for place, piece in enumerate((p for part in parts for p in pieces(part)), 1):
-            yield (owner, partition, row, place), piece
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def owner_of(key: tuple) -> int:
-    return key[0]
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
 
 
-def document_of(item: tuple) -> tuple:
-    return item[0][:3]
+def keyed_pieces(rows: Iterator[tuple], **rule: int) -> Iterator[tuple]:
+    """The pieces of all documents by owner, task, row and place. Place 0 has
+    the facts of the document."""
+    task = TaskContext.get().partitionId()
+    for row, (doc_id, text, owner) in enumerate(rows):
+        facts, parts = arranged(doc_id, text, **rule)
+        yield owner, task, row, 0, None, None, doc_id, *facts, None, None
+        for place, piece in enumerate((p for part in parts for p in pieces(part)), 1):
+            yield owner, task, row, place, None, piece, *NO_FACTS
 
 
-def outputs(items: Iterator[tuple], with_text: bool) -> Iterator[tuple]:
-    """Digest each output, and key its pieces by their place in the source, as
-    the marks in the output give it."""
-    for document, found in groupby(items, document_of):
-        facts = next(found)[1]
+def outputs(rows: Iterator[tuple], with_text: bool) -> Iterator[tuple]:
+    """Digest each output, and give its pieces the part of the source that the
+    marks in the output name. The facts now come last."""
+    for document, found in groupby(rows, itemgetter(0, 1, 2)):
+        facts = next(found)[6:-2]
         digest, kept, part = hashlib.sha256(), [], 0
-        for key, piece in found:
+        for _, _, _, place, _, piece, *_ in found:
             digest.update(piece.encode())
             if with_text:
                 kept.append(piece)
             if facts[2] != "plain" and piece in MARKS:
                 part = MARKS.index(piece)
             else:
-                yield (*document, (part, key[3])), piece
-        yield (*document, (len(MARKS), 0)), (*facts, digest.hexdigest(), "".join(kept) if with_text else None)
+                yield *document, place, part, piece, *NO_FACTS
+        yield *document, 0, len(MARKS), None, *facts, digest.hexdigest(), "".join(kept) if with_text else None
 
 
-def restored(items: Iterator[tuple]) -> Iterator[tuple]:
+def restored(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Digest the source that each output gives back."""
-    for _, found in groupby(items, document_of):
+    for _, found in groupby(rows, itemgetter(0, 1, 2)):
         digest = hashlib.sha256()
-        for _, piece in found:
-            if isinstance(piece, str):
+        for _, _, _, _, _, piece, *facts in found:
+            if piece is not None:
                 digest.update(piece.encode())
-            else:
-                *facts, text = piece
-                yield (*facts, digest.hexdigest(), text)
+        yield *facts, digest.hexdigest()
+
+
+def streamed(rows: DataFrame, through: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType) -> DataFrame:
+    """``rows`` passed ``through`` a generator in each task."""
+    types = to_arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: batches_of(through(rows_of(batches)), types), schema)
 
 
 def fill_in_middle(
@@ -127,26 +144,19 @@ def fill_in_middle(
 
     ``rate`` is the percentage of documents that are rearranged, and
     ``suffix_first`` that of those which begin with the suffix (spm)."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("n", LongType()).add("form", StringType())
-    for name in ("prefix_chars", "middle_chars"):
-        schema = schema.add(name, LongType())
-    for name in ("output_sha256", "restored_sha256", "output"):
-        schema = schema.add(name, StringType())
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("owner")).rdd
-    in_order = partial(repartitioned, partitions=partitions)
-    found = in_order(rows.mapPartitionsWithIndex(partial(keyed_pieces, seed=seed, rate=rate, suffix_first=suffix_first)))
-    found = in_order(found.mapPartitions(partial(outputs, with_text=with_text), preservesPartitioning=True))
-    return spark.createDataFrame(found.mapPartitions(restored), schema, verifySchema=False)
-
+    ship_package(docs.sparkSession)
+    facts = [docs.schema["doc_id"], *StructType.fromDDL(FACTS)]
+    keyed = StructType([*StructType.fromDDL(KEY), *facts])
+    document = "owner", "task", "row"
 
-def repartitioned(pairs, partitions: int):
-    """``pairs`` by owner, each partition sorted by key. Pairs that are dealt by
-    owner already are only sorted."""
-    return pairs.repartitionAndSortWithinPartitions(partitions, owner_of)
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("owner"))
+    found = streamed(rows, partial(keyed_pieces, seed=seed, rate=rate, suffix_first=suffix_first), keyed)
+    in_output_order = found.repartition("owner").sortWithinPartitions(*document, "place")
+    found = streamed(in_output_order, partial(outputs, with_text=with_text), keyed)
+    in_source_order = found.sortWithinPartitions(*document, "part", "place")
+    found = streamed(in_source_order, restored, StructType([*facts, StructField("restored_sha256", StringType())]))
+    return found.select(*[c for c in found.columns if c != "output"], "output")
 
 
 def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
