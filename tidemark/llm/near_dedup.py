@@ -12,7 +12,8 @@ Texts of the same words are one node, and the nodes that share a sketch are a
 bucket. All of a bucket are compared with its smallest node first, which takes
 one comparison for each of many copies of one text. Then every pair that is still
 in different classes is compared, except where bitmaps of the shingles prove that
-the two differ too much. So no link within a bucket is missed.
+the two differ too much. So no link within a bucket is missed. These comparisons
+happen where the bucket is, and only links that join two classes leave the task.
 
 Texts of one to four words have one shingle, all their words. Null and empty
 texts are their own class each; so is a null id."""
@@ -41,8 +42,8 @@ BATCH_CHARS = 2_000_000
 #: Comparing with one node of each bucket goes on while this share of the
 #: comparisons joins classes.
 PIVOT_GAIN = 0.1
-#: Nodes of a bucket that are compared with each other at once.
-BLOCK = 256
+#: Shingles of a bucket that one task holds, and has compared with as many others.
+BLOCK_SHINGLES = 500_000
 
 _WORD = re.compile(r"\w+")
 _NONE = np.uint64(2**64 - 1)
@@ -107,18 +108,18 @@ def order_sketches(texts: list[str]) -> list[np.ndarray | None]:
     return result
 
 
-def similarity(a: str, b: str) -> float:
-    """Aligned shingles over all shingles of two texts.
+def aligned(a: np.ndarray, b: np.ndarray) -> float:
+    """Aligned shingles over all shingles of two texts, given by hashes.
 
     A labelled shingle occurs once in a text, so an alignment is an increasing
     run of common shingles. None can lie further off the diagonal than the
     shingles that may be missing at this similarity: that is the band."""
-    hashes, (n, m) = labelled_shingles([a, b])
+    n, m = len(a), len(b)
     if not n or not m:
         return 0.0
     if min(n, m) < SIMILARITY * max(n, m):
         return min(n, m) / max(n, m) * 0.5
-    _, at, to = np.intersect1d(hashes[:n], hashes[n:], assume_unique=True, return_indices=True)
+    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     band = (1 - SIMILARITY) / SIMILARITY * max(n, m)
     inside = np.abs(at - to) <= band
     to = to[inside][np.argsort(at[inside])]
@@ -127,10 +128,16 @@ def similarity(a: str, b: str) -> float:
         for x in to.tolist():
             i = bisect_left(run, x)
             run[i : i + 1] = [x]
-        aligned = len(run)
+        common = len(run)
     else:
-        aligned = len(to)
-    return aligned / (n + m - aligned)
+        common = len(to)
+    return common / (n + m - common)
+
+
+def similarity(a: str, b: str) -> float:
+    """Aligned shingles over all shingles of two texts."""
+    hashes, (n, _) = labelled_shingles([a, b])
+    return aligned(hashes[:n], hashes[n:])
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -165,15 +172,15 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def with_bitmaps(texts: DataFrame) -> DataFrame:
-    """doc_id, the number of shingles ``n`` and their bitmap ``bits``."""
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """doc_id, the number of shingles ``n`` and their ``hashes`` in order."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [labelled_shingles([t])[0] for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(h) for h in hashes], "bits": [bitmap(h) for h in hashes]})
+            hashes = [labelled_shingles([t])[0].view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(h) for h in hashes], "hashes": hashes})
 
-    return texts.mapInPandas(run, "doc_id long, n long, bits binary")
+    return texts.mapInPandas(run, "doc_id long, n long, hashes array<long>")
 
 
 def possible_links(n: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
@@ -196,36 +203,53 @@ def possible_links(n: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, np.n
             yield order[start + i], order[start + i + 1 : start + last][differ <= most]
 
 
-def pairs_within(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b, low, high) of nodes in one bucket but different classes
-    that may be similar enough. ``rows`` has bucket, doc_id, class_id and
-    ``size``, the number of nodes in the bucket.
-
-    A large bucket is cut into blocks, and each two blocks meet in a task of
-    their own."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+def joining_links(cell: pd.DataFrame) -> Iterator[tuple[int, int]]:
+    """Links between classes of a cell's members that join these classes.
+
+    A pair that has a smaller bucket in common is left to that one. Pairs of one
+    block are left to the cell which has only that block."""
+    hashes = [np.asarray(h).view(np.uint64) for h in cell["hashes"]]
+    classes, blocks, buckets = (cell[c].to_numpy() for c in ("class_id", "block", "buckets"))
+    groups, alone, here = classes.copy(), blocks.min() == blocks.max(), cell["bucket"].iloc[0]
+    smaller = [b[b < here] for b in buckets]
+    for x, others in possible_links(np.array([len(h) for h in hashes]), [bitmap(h) for h in hashes]):
+        for y in others[(groups[others] != groups[x]) & (alone | (blocks[others] != blocks[x]))]:
+            if groups[x] == groups[y] or np.isin(smaller[x], smaller[y]).any():
+                continue
+            if aligned(hashes[x], hashes[y]) >= SIMILARITY:
+                groups[groups == groups[y]] = groups[x]
+                yield min(classes[x], classes[y]), max(classes[x], classes[y])
+
+
+def links_within(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the classes of nodes that share a bucket. ``rows`` has
+    bucket, doc_id and class_id.
+
+    A bucket that is too large for one task is cut into blocks, and each two
+    blocks meet in a task of their own."""
+    shingled = settled(with_shingles(texts_of(docs, rows.select("doc_id"))).dropDuplicates(["doc_id"]))
+    blocks = rows.join(shingled.select("doc_id", "n"), "doc_id").groupBy("bucket").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    )
+    buckets = rows.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
     cells = (
-        rows.join(with_bitmaps(texts_of(docs, rows.select("doc_id"))).dropDuplicates(["doc_id"]), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .agg(F.collect_list(F.struct("doc_id", "class_id", "block", "n", "bits")).alias("m"))
-        .select("i", "j", "m.doc_id", "m.class_id", "m.block", "m.n", "m.bits")
+        rows.select("bucket", "doc_id", "class_id").join(blocks, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+        .join(shingled.join(buckets, "doc_id"), "doc_id")
+        .select("bucket", "i", "j", "block", "class_id", "hashes", "buckets")
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cell in batch.itertuples():
-                ids, classes, block = np.asarray(cell.doc_id), np.asarray(cell.class_id), np.asarray(cell.block)
-                for x, others in possible_links(np.asarray(cell.n), list(cell.bits)):
-                    y = others[(classes[others] != classes[x]) & ((cell.i == cell.j) | (block[others] != block[x]))]
-                    if len(y):
-                        yield pd.DataFrame({
-                            "a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y]),
-                            "low": np.minimum(classes[x], classes[y]), "high": np.maximum(classes[x], classes[y]),
-                        })
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(joining_links(cell), columns=["a", "b"], dtype="int64")
+
+    return cells.groupBy("bucket", "i", "j").applyInPandas(run, "a long, b long")
 
-    return cells.mapInPandas(run, "a long, b long, low long, high long").distinct()
+
+def joined(links: DataFrame) -> DataFrame:
+    """``class_id`` and ``new_id`` of the classes that ``links`` (a, b) join."""
+    return settled(components(links).select(F.col("id").alias("class_id"), F.col("class_id").alias("new_id")))
 
 
 def linked_classes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -237,13 +261,12 @@ def linked_classes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return pd.Series([similarity(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
 
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    links = (
+    return joined(
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .filter(alike("text_a", "text_b") >= SIMILARITY)
         .select(F.col("low").alias("a"), F.col("high").alias("b"))
     )
-    return settled(components(links).select(F.col("id").alias("class_id"), F.col("class_id").alias("new_id")))
 
 
 def renamed(rows: DataFrame, new: DataFrame) -> DataFrame:
@@ -260,13 +283,13 @@ def node_classes(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     pivots_join = True
     while True:
         buckets = rows.groupBy("bucket").agg(
-            F.min(F.struct("doc_id", "class_id")).alias("pivot"), F.count("*").alias("size"),
+            F.min(F.struct("doc_id", "class_id")).alias("pivot"),
             F.min("class_id").alias("least"), F.max("class_id").alias("most"),
         )
         open_buckets = settled(buckets.filter("least < most").drop("least", "most"))
         rows = settled(rows.join(broadcast_if_small(open_buckets), "bucket"))
         if not pivots_join:
-            return renamed(classes, linked_classes(settled(pairs_within(rows, docs)), docs))
+            return renamed(classes, joined(links_within(rows, docs)))
         pairs = settled(
             rows.filter("class_id != pivot.class_id")
             .select(
@@ -277,7 +300,7 @@ def node_classes(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         )
         new = linked_classes(pairs, docs)
         classes = renamed(classes, new)
-        rows = renamed(rows.filter("doc_id != pivot.doc_id").drop("pivot", "size"), new)
+        rows = renamed(rows.filter("doc_id != pivot.doc_id").drop("pivot"), new)
         pivots_join = new.filter("class_id != new_id").count() > PIVOT_GAIN * pairs.count()
 
 
