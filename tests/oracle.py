@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = (
     "observations series px_sector px_measure px_class px_duration px_footnote px_seasonal "
-    "population_docs listings fetches sources"
+    "population_docs listings fetches fetch_headers sources documents pages conversations benchmark labels"
 ).split()
 
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import canonical
+from tidemark.functions.json_text import canonical, is_json
 from tidemark.functions.text import strict_double, strict_int
 from tidemark.operators.cleaning import flat_population
 from tidemark.plans import layers, revisions, sketches
@@ -70,6 +70,8 @@ def test_json_is_one_whole_value(spark):
     assert canonical('{"b": 100, "a": [1.50]}') == canonical(' {"a":[1.5],"b":1e2}') is not None
     assert canonical('{"a": 1, "a": 2}') == canonical('{"a": 2}')
     assert [canonical(t) for t in ("{} trailing", "", None, "{'a': 1}", '{"a": NaN}', "[" * 100_000)] == [None] * 6
+    assert canonical("[1, -0, 1.00]") == canonical("[1.0, 0, 1]") == canonical("[10e-1, 0.0, 1]")
+    assert canonical("1" * 40) != canonical("1" * 39 + "2")
     record = '{"data": [{"Nation ID": "N1", "Nation": "One", "Year": 2020, "Population": 5}]}'
     docs = spark.createDataFrame([(1, record), (2, record + " x"), (3, "5")], "doc_id long, body string")
     fields = document_fields(docs, ["data"]).orderBy("doc_id").collect()
@@ -78,6 +80,24 @@ def test_json_is_one_whole_value(spark):
     assert [r["doc_id"] for r in flat_population(docs).collect()] == [1]
 
 
+def test_json_check_agrees_with_python(spark):
+    texts = [
+        '{"a": [1, {"b": "x"}]}', "5", '"s"', "null", "[]", " {} ", "{} x", "", " ", "{'a': 1}", '{"a": NaN}', '{"a": 1', "1, 2", '1], "value": [2',
+        '1, "value": 2', '{"a": true,}', '{"a": "\t"}', "1}", '{"a": 01}', '{"a": .5}', '{"a": 1, "a": 2}',
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "body string")
+    found = {r["body"]: r["valid"] for r in docs.select("body", is_json(F.col("body")).alias("valid")).collect()}
+    assert found == {t: canonical(t) is not None for t in texts}
+
+
+def test_repeated_keys_keep_their_document(spark):
+    bodies = ['{"data": {"a": 1, "a": 2}, "x": 1, "x": 2}', '{"data": "5", "data": "6"}', '{"data": null}', '{"x": 1}']
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    found = document_fields(docs, ["data"]).orderBy("doc_id").collect()
+    assert [r["data"] for r in found] == ['{"a":1,"a":2}', '"6"', "null", None]
+    assert {r["corrupt_record"] for r in found} == {None}
+
+
 def test_extreme_years(spark, scratch_dir):
     rows = [("S1", y, "Q01", "1", None, f, None) for y in ("-5", "0", "2147483647") for f in ("px.data.1.AllData", "px.data.0.Current")]
     rows = spark.createDataFrame(rows, OBSERVATION).withColumn("ingested_at", F.current_timestamp())

@@ -1,4 +1,7 @@
-"""One strict reading of JSON text for every job that takes documents."""
+"""One strict reading of JSON text for every job that takes documents.
+
+Whether a text is JSON is decided by Spark's own parser. Only comparing documents
+by the value of their numbers takes Python."""
 
 from __future__ import annotations
 
@@ -18,9 +21,10 @@ def canonical(text: str | None) -> str | None:
     counts."""
 
     def number(digits: str) -> dict:
-        value = Decimal(digits)
-        sign, parts, exponent = value.normalize().as_tuple() if value else Decimal(0).as_tuple()
-        return {"\0number": f"{'-' * sign}{''.join(map(str, parts))}e{exponent}"}
+        sign, parts, exponent = Decimal(digits).as_tuple()
+        whole = "".join(map(str, parts)).lstrip("0")
+        shown = whole.rstrip("0")
+        return {"\0number": f"{'-' * sign}{shown}e{exponent + len(whole) - len(shown)}" if shown else "0"}
 
     def refuse(name: str) -> None:
         raise ValueError(name)
@@ -41,3 +45,32 @@ def canonical_json(spark: SparkSession, text: Column) -> Column:
         return texts.map(canonical)
 
     return read(text)
+
+
+#: Options of ``from_json`` that accept what the JSON standard does and no more.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; false if NULL.
+
+    The parser ignores what follows a value. So the text is put where anything
+    after it breaks the whole: as the value of a key, and alone in an array."""
+    alone = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "struct<value:string,rest:string>", STRICT)
+    listed = F.from_json(F.concat(F.lit('{"value":['), text, F.lit("]}")), "struct<value:array<string>,rest:string>", STRICT)
+    one = alone["rest"].isNull() & listed["rest"].isNull() & (F.size(listed["value"]) == 1)
+    return F.coalesce(one, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    return is_json(text) & text.rlike(r"^[ \t\r\n]*+\{")
+
+
+def value_of(text: Column, key: str) -> Column:
+    """The JSON text of a top-level ``key``, NULL if it is missing. The last of
+    equal keys counts."""
+    name = key.replace("`", "``")
+    plain = F.from_json(text, f"struct<`{name}`:string>", STRICT)[key]
+    # Strings come without their quotes and null as NULL, unless read as a variant.
+    value = F.from_json(text, f"struct<`{name}`:variant>", STRICT)[key]
+    return F.when(F.schema_of_variant(value).isin("STRING", "VOID"), F.to_json(value)).otherwise(plain)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.functions.json_text import canonical_json
+from tidemark.functions.json_text import is_json
 from tidemark.functions.text import strict_double, strict_int, trim_spaces
 from tidemark.operators.expectations import expect_or_drop
 
@@ -123,7 +123,7 @@ def population_records(docs: DataFrame) -> DataFrame:
     its ``data`` cannot be read as records. Year is kept only when it is a
     JSON integer; population is a number truncated toward zero.
     """
-    data = F.from_json(F.when(canonical_json(docs.sparkSession, F.col("body")).isNotNull(), F.col("body")), "struct<data:string>").getField("data")
+    data = F.from_json(F.when(is_json(F.col("body")), F.col("body")), "struct<data:string>").getField("data")
     parsed = docs.select(
         "doc_id",
         "fetched_at",

@@ -43,10 +43,10 @@ def order_runs(runs: DataFrame) -> DataFrame:
 def landed_state(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Files each successful run leaves landed: ``run_id, name, sha256,
     bytes, fetch_order`` (the download holding the bytes). A name fetched
-    twice in one run keeps its last fetch."""
+    twice in one run keeps the fetch with the greatest id."""
     ok_runs = runs.filter("ok").select("run_id")
     last = files.join(ok_runs, "run_id").groupBy("run_id", "name").agg(
-        F.max(F.struct("fetched_at", "fetch_order", "sha256", "bytes")).alias("w")
+        F.max(F.struct("fetch_order", "sha256", "bytes")).alias("w")
     )
     return last.select("run_id", "name", "w.sha256", "w.bytes", "w.fetch_order")
 

@@ -83,13 +83,14 @@ def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- mirror runs
 def fetch_digests(fetches: DataFrame) -> DataFrame:
-    """Fetches with the digest and length of their content; the bytes
-    themselves are not carried further."""
+    """Fetches with the digest and length of their content, NULL counting as
+    empty; the bytes themselves are not carried further."""
+    content = F.coalesce("content", F.lit(b""))
     return fetches.select(
         "fetch_id", "run_id", "source_url", "name", "status", "fetched_at",
         F.col("fetch_id").alias("fetch_order"),
-        mirror.digest(F.col("content")).alias("sha256"),
-        F.length("content").cast("bigint").alias("bytes"),
+        mirror.digest(content).alias("sha256"),
+        F.length(content).cast("bigint").alias("bytes"),
     )
 
 
@@ -182,7 +183,7 @@ def listing_runs(listings: DataFrame, fetches: DataFrame):
     got = materialize(fetch_digests(fetches)).filter(F.col("status") == 200).drop("source_url")
     items = listed.join(got, ["run_id", "name"], "left")
     per_name = items.groupBy("run_id", "name").agg(
-        F.max(F.struct("fetched_at", "fetch_order", "sha256", "bytes")).alias("w"),
+        F.max(F.struct("fetch_order", "sha256", "bytes")).alias("w"),
         F.count("fetch_id").alias("n"),
     )
     counts = per_name.groupBy("run_id").agg(
@@ -195,7 +196,7 @@ def listing_runs(listings: DataFrame, fetches: DataFrame):
     )
     ordered = broadcast_if_small(mirror.order_runs(runs))
     run_files = per_name.filter(F.col("n") > 0).join(ordered.select("run_id", "source_url"), "run_id").select(
-        "run_id", "source_url", "name", "w.fetched_at", "w.fetch_order", "w.sha256", "w.bytes"
+        "run_id", "source_url", "name", "w.fetch_order", "w.sha256", "w.bytes"
     )
     return ordered, run_files, listed
 

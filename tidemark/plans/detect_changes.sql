@@ -1,5 +1,6 @@
 -- Each successful download against the bytes landed by the directory's last earlier successful run.
-WITH runs AS (
+WITH fetches AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM main.fetches),
+runs AS (
   SELECT source_url, run_id, min(fetched_at) AS started, bool_and(status = 200) AS ok
   FROM fetches GROUP BY source_url, run_id
 ),
@@ -15,7 +16,7 @@ prev AS (
 state AS (
   SELECT run_id, name, content FROM (
     SELECT f.run_id, f.name, f.content,
-           row_number() OVER (PARTITION BY f.run_id, f.name ORDER BY f.fetched_at DESC, f.fetch_id DESC) AS rn
+           row_number() OVER (PARTITION BY f.run_id, f.name ORDER BY f.fetch_id DESC) AS rn
     FROM fetches f JOIN ordered o ON o.run_id = f.run_id
     WHERE o.ok AND f.status = 200) t
   WHERE rn = 1

@@ -1,5 +1,6 @@
 -- The directory mirror run by run from listing pages and their downloads.
-WITH visible AS (
+WITH fetches AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM main.fetches),
+visible AS (
   SELECT page_id, run_id, listing_url, status,
          regexp_replace(html, '(?is)<!--.*?(-->|$)|<script[\s/>].*?(</script\s*>|$)', ' ', 'g') AS html
   FROM listings WHERE html IS NOT NULL
@@ -46,7 +47,7 @@ listed AS (
 got AS (
   SELECT run_id, name, content FROM (
     SELECT run_id, name, content,
-           row_number() OVER (PARTITION BY run_id, name ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+           row_number() OVER (PARTITION BY run_id, name ORDER BY fetch_id DESC) AS rn
     FROM fetches WHERE status = 200) t
   WHERE rn = 1
 ),

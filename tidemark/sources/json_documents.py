@@ -8,18 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import canonical_json
+from tidemark.functions.json_text import is_json_object, value_of
 
 
 def document_fields(docs: DataFrame, keys: Sequence[str], body: str = "body") -> DataFrame:
     """Add one column per top-level key holding its value as JSON text
     (NULL when the key is missing) and ``corrupt_record`` holding the body
     when it is not a JSON object."""
-    v = F.try_parse_json(F.col(body))
-    whole = canonical_json(docs.sparkSession, F.col(body))
-    is_object = F.coalesce(whole.startswith("{") & ~whole.startswith('{"\\u0000number"'), F.lit(False))
-    cols = [
-        F.when(is_object, F.to_json(F.try_variant_get(v, F.lit(f'$["{k}"]'), "variant"))).alias(k)
-        for k in keys
-    ]
-    return docs.select(*docs.columns, *cols, F.when(~is_object, F.col(body)).alias("corrupt_record"))
+    text = F.col(body)
+    is_object = is_json_object(text)
+    cols = [F.when(is_object, value_of(text, k)).alias(k) for k in keys]
+    return docs.select(*docs.columns, *cols, F.when(~is_object, text).alias("corrupt_record"))
