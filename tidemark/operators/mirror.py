@@ -96,3 +96,37 @@ def final_state(ordered: DataFrame, state: DataFrame, classified: DataFrame) ->
     return files.join(writes, ["source_url", "name"], "left").select(
         "source_url", "name", "bytes", "sha256", F.col("written_by").alias("run_id"), "fetch_order"
     )
+
+
+def file_versions(state: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Unbroken stretches of successful runs in which a file kept its bytes:
+    ``source_url, name, version, first_run, visible_from, end_run, visible_to,
+    ended_as, bytes, sha256, fetch_order`` (a download holding the bytes).
+
+    ``ended_as`` is 'changed' or 'removed', NULL while the file is landed. The
+    successful runs of a directory are numbered without gaps, so a stretch breaks
+    where the number of a file's next run is not the next one."""
+    by_start = Window.partitionBy("source_url").orderBy("seq")
+    good = ordered.filter("ok").select("source_url", "run_id", "started", "seq").withColumns({
+        "nth": F.row_number().over(by_start),
+        "end_run": F.lead("run_id").over(by_start),
+        "visible_to": F.lead("started").over(by_start),
+    })
+    of_file = Window.partitionBy("source_url", "name").orderBy("nth")
+    kept = (F.lag("nth").over(of_file) == F.col("nth") - 1) & (F.lag("sha256").over(of_file) == F.col("sha256"))
+    runs = state.join(good, "run_id").withColumn("starts", F.when(kept, 0).otherwise(1))
+    last = F.max_by(F.struct("nth", "end_run", "visible_to"), "nth").alias("last")
+    stretches = (
+        runs.withColumn("version", F.sum("starts").over(of_file).cast("int"))
+        .groupBy("source_url", "name", "version")
+        .agg(
+            F.min(F.struct("nth", "run_id", "started", "bytes", "sha256", "fetch_order")).alias("first"), last,
+        )
+    )
+    next_start = F.lead("first.nth").over(Window.partitionBy("source_url", "name").orderBy("version"))
+    return stretches.select(
+        "source_url", "name", "version", F.col("first.run_id").alias("first_run"), F.col("first.started").alias("visible_from"),
+        "last.end_run", "last.visible_to",
+        F.when(F.col("last.end_run").isNull(), None).when(next_start == F.col("last.nth") + 1, "changed").otherwise("removed").alias("ended_as"),
+        "first.bytes", "first.sha256", "first.fetch_order",
+    )

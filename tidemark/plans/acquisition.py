@@ -227,25 +227,30 @@ def discover_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- API and sources
-def snapshot_api_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify each API document against the last earlier valid document
-    of its source: invalid JSON, new, unchanged or changed.
+def document_actions(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, source_url, fetched_at, body) with an ``action`` against
+    the last earlier valid document of their source: 'invalid' JSON, 'new',
+    'unchanged' or 'changed'. ``identity`` is the digest of the JSON value.
 
     Documents are compared by the digest of a canonical text (keys sorted,
     whitespace and escapes normalised, numbers by value), so the window
     carries short digests, not bodies."""
-    docs = read_table(spark, tables_dir, "population_docs")
-    canon = canonical_json(spark, F.col("body"))
-    keyed = docs.select("doc_id", "source_url", "fetched_at", F.sha2(canon, 256).alias("h"))
+    canon = canonical_json(docs.sparkSession, F.col("body"))
+    keyed = docs.select("doc_id", "source_url", "fetched_at", F.sha2(canon, 256).alias("identity"))
     w = Window.partitionBy("source_url").orderBy("fetched_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last(F.col("h"), ignorenulls=True).over(w)
+    prev = F.last("identity", ignorenulls=True).over(w)
     action = (
-        F.when(F.col("h").isNull(), "invalid")
+        F.when(F.col("identity").isNull(), "invalid")
         .when(prev.isNull(), "new")
-        .when(prev == F.col("h"), "unchanged")
+        .when(prev == F.col("identity"), "unchanged")
         .otherwise("changed")
     )
-    return keyed.select("doc_id", "source_url", action.alias("action"))
+    return keyed.withColumn("action", action)
+
+
+def snapshot_api_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each API document means for the file that keeps its source."""
+    return document_actions(read_table(spark, tables_dir, "population_docs")).select("doc_id", "source_url", "action")
 
 
 def routed_sources(sources: DataFrame) -> DataFrame:

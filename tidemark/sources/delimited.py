@@ -19,6 +19,9 @@ from tidemark.streaming.workspace import MAX_FILE_AGE
 # Columns of the observation data files, in file order.
 DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 
+# The registry of agreed layouts: columns of the files whose names begin so.
+AGREED_COLUMNS = {"px.data.": DATA_COLUMNS}
+
 
 def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """One row per data line of each file in ``files`` (``source_url, name,
