@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.mirror_replay import rows_of, tables
+from tests.oracle import assert_same_rows
 from tidemark.functions.json_text import canonical
-from tidemark.plans import acquisition, sync
+from tidemark.plans import acquisition, reference_sql, sync
 from tidemark.sources.http import fetch_to_table
 from tidemark.sources.published import published_files
 
@@ -54,6 +55,12 @@ def test_sync_of_recorded_answers(spark, dataset):
     assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
 
 
+def test_recorded_runs_are_landed_and_reported(spark):
+    path = tables("sf0.01")
+    for land, name in ((sync.land_runs, "land_files"), (sync.land_listed_runs, "mirror_directory"), (sync.ingest_sources, "ingest_sources")):
+        assert_same_rows(land(spark, path), path, reference_sql(name))
+
+
 class Site:
     """Made-up sources, served from files."""
 

@@ -206,9 +206,11 @@ def mirror_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     downloads: per file new, changed, unchanged or rejected; stale names
     removed; failed runs (bad page, empty listing, missing download) change
     nothing."""
-    ordered, run_files, listed = listing_runs(
-        read_table(spark, tables_dir, "listings"), read_table(spark, tables_dir, "fetches")
-    )
+    return listed_outcomes(*listing_runs(read_table(spark, tables_dir, "listings"), read_table(spark, tables_dir, "fetches")))
+
+
+def listed_outcomes(ordered: DataFrame, run_files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The report of :func:`listing_runs`."""
     state = mirror.landed_state(run_files, ordered)
     changes = mirror.classify(run_files, ordered, state)
     removed = mirror.stale(ordered, state, listed)

@@ -176,3 +176,17 @@ def lookup_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("label").alias("labels"),
     )
     return grouped.filter(F.col("rows") > 1)
+
+
+def split_series_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one series id that cleaning keeps apart, such as by a no-break
+    space: each gets its own sums and best year. Ids are compared without white
+    space of any kind and with a to z as capitals."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    plain = F.translate(F.regexp_replace("series_id", r"\p{IsWhite_Space}", ""), letters, letters.upper())
+    ids = inputs.clean_facts(spark, tables_dir, keep=()).groupBy("series_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("plain_id", plain)
+    split = ids.groupBy("plain_id").agg(F.count(F.lit(1)).alias("spellings")).filter("spellings > 1")
+    catalog = inputs.clean_series(spark, tables_dir).select("series_id").distinct().withColumn("listed", F.lit(True))
+    return ids.join(split, "plain_id").join(catalog, "series_id", "left").select(
+        "plain_id", "series_id", "rows", F.coalesce("listed", F.lit(False)).alias("in_catalog")
+    )

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import mirror
-from tidemark.plans.acquisition import document_actions, files_of, listing_runs, routed_sources
+from tidemark.plans.acquisition import (
+    FetchReplay,
+    document_actions,
+    files_of,
+    listed_outcomes,
+    listing_runs,
+    routed_sources,
+    run_outcomes,
+)
 from tidemark.sources.http import fetch_to_table
 from tidemark.sources.published import publish
 from tidemark.sources.tables import materialize, read_table, replace_table
@@ -46,21 +54,27 @@ def landed_documents(docs: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id").select("source_url", "identity", F.encode("body", "UTF-8").alias("content"))
 
 
+STAGED = ["source_type", "source_url", "path", "identity", "content"]
+
+
+def staged_directories(sources: DataFrame, runs: DataFrame, run_files: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What :func:`tidemark.sources.published.publish` takes, for the website sources."""
+    websites = targets_of(sources).filter("source_type = 'website'")
+    files, last = landed_directories(runs, run_files, fetches)
+    slash = F.when(F.col("target").endswith("/"), "").otherwise("/")
+    staged = files.join(websites, "source_url").withColumn("path", F.concat("target", slash, "name"))
+    return staged.select(STAGED), websites.join(last, "source_url").select("source_type", "source_url")
+
+
 def publish_answers(
     spark: SparkSession, sources: DataFrame, listings: DataFrame, fetches: DataFrame, docs: DataFrame, root: str
 ) -> DataFrame:
     """Bring the landing folder ``root`` to the state after all runs that
     ``listings``, ``fetches`` and ``docs`` record; returns its list of files."""
-    targets = targets_of(sources)
-    runs, run_files, _ = listing_runs(listings, fetches)
-    files, last = landed_directories(runs, run_files, fetches)
-    slash = F.when(F.col("target").endswith("/"), "").otherwise("/")
-    websites, apis = (targets.filter(F.col("source_type") == kind) for kind in ("website", "api"))
-    pages = files.join(websites, "source_url").withColumn("path", F.concat("target", slash, "name"))
+    files, finished = staged_directories(sources, *listing_runs(listings, fetches)[:2], fetches)
+    apis = targets_of(sources).filter("source_type = 'api'")
     bodies = landed_documents(docs).join(apis, "source_url").withColumnRenamed("target", "path")
-    columns = ["source_type", "source_url", "path", "identity", "content"]
-    finished = websites.join(last, "source_url").unionByName(bodies, allowMissingColumns=True).select("source_type", "source_url")
-    return publish(spark, root, pages.select(columns).unionByName(bodies.select(columns)), finished)
+    return publish(spark, root, files.unionByName(bodies.select(STAGED)), finished.union(bodies.select("source_type", "source_url")))
 
 
 def sync_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +84,31 @@ def sync_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_answers(spark, *tables, fresh_folder(spark, "landing")).select(PUBLISHED_COLUMNS).distinct()
 
 
+def land_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a new landing folder to the state after all download runs, and report
+    what every run did to each file. A run with a failed download does nothing."""
+    sources, fetches = (read_table(spark, tables_dir, t) for t in ("sources", "fetches"))
+    replay = FetchReplay(fetches)
+    publish(spark, fresh_folder(spark, "landing"), *staged_directories(sources, replay.runs, replay.files.filter("status = 200"), fetches))
+    return run_outcomes(replay.runs, replay.changes, replay.stale())
+
+
+def land_listed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`land_runs`, for runs that download what a listing page names. A
+    run fails if the page or a listed file is missing, or if it lists nothing."""
+    sources, listings, fetches = (read_table(spark, tables_dir, t) for t in ("sources", "listings", "fetches"))
+    runs, run_files, listed = listing_runs(listings, fetches)
+    publish(spark, fresh_folder(spark, "landing"), *staged_directories(sources, runs, run_files, fetches))
+    return listed_outcomes(runs, run_files, listed)
+
+
+def ingest_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every source by its type and report how each was routed. Sources
+    with the route 'error' land nothing; :func:`sync_now` fails a run for them."""
+    sync_sources(spark, tables_dir)
+    return routed_sources(read_table(spark, tables_dir, "sources"))
+
+
 def sync_now(
     spark: SparkSession, sources: DataFrame, root: str, contact: str, download: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
