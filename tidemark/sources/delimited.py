@@ -23,7 +23,7 @@ DATA_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 AGREED_COLUMNS = {"px.data.": DATA_COLUMNS}
 
 
-def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS, carry: Sequence[str] = ()) -> DataFrame:
     """One row per data line of each file in ``files`` (``source_url, name,
     content``): UTF-8 text (malformed bytes do not fail the job) split at
     '\\n', the first line the header (names
@@ -31,21 +31,21 @@ def lines_of_contents(files: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -
     wanted column is the field under its header name (NULL if the header
     lacks it or the line is short), an empty field is NULL, spaces stay.
     ``corrupt_record`` holds the line when its field count differs from the
-    header's."""
+    header's. Columns of ``files`` named in ``carry`` come along."""
     text = files.select(
-        "source_url", "name", F.split(F.col("content").cast("string"), "\n", -1).alias("lines")
+        "source_url", "name", *carry, F.split(F.col("content").cast("string"), "\n", -1).alias("lines")
     )
     n = F.size("lines")
     last_empty = F.get(F.col("lines"), n - 1) == F.lit("")
     body = F.when(last_empty, F.slice("lines", 1, n - 1)).otherwise(F.col("lines"))
     header = F.transform(F.split(F.get(F.col("lines"), 0), "\t", -1), lambda h: F.trim(h))
-    prepared = text.select("source_url", "name", header.alias("header"), body.alias("body"))
+    prepared = text.select("source_url", "name", *carry, header.alias("header"), body.alias("body"))
     exploded = prepared.select(
-        "source_url", "name", "header", F.posexplode_outer("body").alias("idx", "raw_line")
+        "source_url", "name", *carry, "header", F.posexplode_outer("body").alias("idx", "raw_line")
     ).filter(F.col("idx") > 0)
     fields = F.split(F.col("raw_line"), "\t", -1)
     out = [
-        "source_url", "name", (F.col("idx") + 1).cast("int").alias("line"),
+        "source_url", "name", *carry, (F.col("idx") + 1).cast("int").alias("line"),
     ]
     for c in columns:
         pos = F.array_position(F.col("header"), F.lit(c))
