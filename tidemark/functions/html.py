@@ -29,6 +29,15 @@ def anchor_tags(html: Column) -> Column:
     return F.regexp_extract_all(visible, F.lit(ANCHOR_PATTERN), F.lit(0))
 
 
+def texts_before_anchors(html: Column) -> Column:
+    """For each of :func:`anchor_tags` the text between it and the nearest ``>``
+    before it. Hidden elements end with a ``>`` too."""
+    visible = F.regexp_replace(html, F.lit(HIDDEN_PATTERN), F.lit(">"))
+    # Starting only after a '>' keeps the search linear.
+    pattern = "(?is)(?<![^>])([^>]*?)" + ANCHOR_PATTERN.removeprefix("(?is)")
+    return F.regexp_extract_all(visible, F.lit(pattern), F.lit(1))
+
+
 def _unquote(v: Column) -> Column:
     quoted = v.startswith('"') | v.startswith("'")
     return F.when(quoted, v.substr(F.lit(2), F.length(v) - 2)).otherwise(v)
@@ -52,3 +61,10 @@ def hrefs(html: Column) -> Column:
     within :func:`href_of` it would search the attributes again each time."""
     found = F.transform(F.transform(anchor_tags(html), href_of), _unquote)
     return F.filter(found, lambda h: h.isNotNull() & (F.length(h) > 0))
+
+
+def hrefs_with_text(html: Column) -> Column:
+    """:func:`hrefs` as structs of ``href`` and the text ``before`` its anchor."""
+    found = F.transform(F.transform(anchor_tags(html), href_of), _unquote)
+    pairs = F.arrays_zip(found.alias("href"), texts_before_anchors(html).alias("before"))
+    return F.filter(pairs, lambda p: p["href"].isNotNull() & (F.length(p["href"]) > 0))

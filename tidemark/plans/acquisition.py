@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.html import hrefs
+from tidemark.functions.html import hrefs, hrefs_with_text
 from tidemark.functions.json_text import canonical_json
 from tidemark.functions.text import table_name_of
 from tidemark.operators import mirror
@@ -46,15 +46,18 @@ def url_path(url: Column) -> Column:
 def files_of(listings: DataFrame) -> DataFrame:
     """File names a mirror must fetch, from pages with status 200: hrefs
     under the listing's own path that are not directories."""
-    ok = listings.filter(F.col("status") == 200)
-    links = links_of(ok, carry=("run_id", "listing_url"))
+    return files_among(links_of(listings.filter(F.col("status") == 200), carry=("run_id", "listing_url")))
+
+
+def files_among(links: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The ``links`` of listing pages that name files."""
     prefix = url_path(F.col("listing_url"))
     kept = links.filter(
         (F.length(prefix) > 0) & F.col("href").startswith(prefix) & ~F.col("href").endswith("/")
     )
     name = F.substring(F.col("href"), F.length(prefix) + 1, 1 << 30)
     return kept.select(
-        "page_id", "run_id", "pos", name.alias("name"), F.concat(F.col("listing_url"), name).alias("file_url")
+        "page_id", "run_id", "pos", name.alias("name"), F.concat(F.col("listing_url"), name).alias("file_url"), *carry
     )
 
 
@@ -63,6 +66,39 @@ def listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files_of(read_table(spark, tables_dir, "listings"))
 
 
+# What stands before the anchor of a file: its date, time and size.
+LISTED_PATTERN = r"(?i)^\s*(\d{2}/\d{2}/\d{4})\s+(\d{1,2}:\d{2}\s+[ap]m)\s+(\d+)\s*$"
+
+
+def listing_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed file with the date and size on its page and the bytes that
+    its download has: truncated and missing files show as 'different' and 'missing'."""
+    pages = read_table(spark, tables_dir, "listings").filter(F.col("status") == 200)
+    links = pages.select("page_id", "run_id", "listing_url", F.posexplode(hrefs_with_text(F.col("html"))).alias("pos", "link"))
+    files = files_among(links.select("page_id", "run_id", "listing_url", "pos", "link.href", "link.before"), carry=("before",))
+    date, time, size = (F.regexp_extract("before", LISTED_PATTERN, i) for i in (1, 2, 3))
+    clock = F.lpad(F.upper(F.regexp_replace(time, r"\s+", " ")), 8, "0")
+    listed = files.select(
+        "page_id", "pos", "run_id", "name",
+        F.try_to_timestamp(F.concat_ws(" ", date, clock), F.lit("MM/dd/yyyy hh:mm a")).alias("at"), size.try_cast("bigint").alias("size"),
+    )
+    both = F.col("at").isNotNull() & F.col("size").isNotNull()
+    fetched = (
+        read_table(spark, tables_dir, "fetches").filter(F.col("status") == 200)
+        .select("run_id", "name", "fetch_id", F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("bytes"))
+        .groupBy("run_id", "name").agg(F.max_by("bytes", "fetch_id").alias("fetched_bytes"))
+    )
+    outcome = (
+        F.when(F.col("fetched_bytes").isNull(), "missing").when(F.col("listed_bytes").isNull(), "unlisted")
+        .when(F.col("listed_bytes") == F.col("fetched_bytes"), "equal").otherwise("different")
+    )
+    return (
+        listed.withColumns({"listed_at": F.when(both, F.col("at")), "listed_bytes": F.when(both, F.col("size"))})
+        .join(fetched, ["run_id", "name"], "left")
+        .select("page_id", "pos", "run_id", "name", "listed_at", "listed_bytes", "fetched_bytes", outcome.alias("outcome"))
+    )
+
+
 def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose listing failed or with at least one failed download."""
     listings = read_table(spark, tables_dir, "listings")
