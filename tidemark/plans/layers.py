@@ -27,13 +27,13 @@ from tidemark.operators.cleaning import (
     flat_population,
 )
 from tidemark.operators.latest import merge_latest
-from tidemark.operators.lookups import LOOKUPS, code_label
+from tidemark.operators.lookups import LOOKUPS, broadcast_if_small, code_label
 from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
 from tidemark.plans.catalog import SERIES_ATTRIBUTES
 from tidemark.sources.json_documents import document_fields
-from tidemark.sources.tables import read_table, register_table, replace_table, table_path
+from tidemark.sources.tables import materialize, read_table, register_table, replace_table, table_path
 from tidemark.streaming.incremental import (
     POPULATION_SCHEMA,
     FactTables,
@@ -73,23 +73,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """Every data line of every landed file in a long form: ``table_name,
-    source_url, name, line, header, fields, raw_line``."""
+    """Every line of every landed file, its header as line 1: ``table_name,
+    source_url, name, line, raw_line``. A final empty line is none."""
     lines = files.select(
         "source_url", "name", table_name_of(F.col("name")).alias("table_name"),
         F.split(F.col("content").cast("string"), "\n", -1).alias("lines"),
     )
     n = F.size("lines")
     body = F.when(F.get("lines", n - 1) == "", F.slice("lines", 1, n - 1)).otherwise(F.col("lines"))
-    header = F.transform(F.split(F.get(F.col("lines"), 0), "\t", -1), lambda h: F.trim(h))
-    return lines.select(
-        "table_name", "source_url", "name", header.alias("header"), F.posexplode_outer(body).alias("idx", "raw_line")
-    ).filter(F.col("idx") > 0).select(
-        "table_name", "source_url", "name", (F.col("idx") + 1).alias("line"), "header",
-        F.split("raw_line", "\t", -1).alias("fields"), "raw_line",
+    return lines.select("table_name", "source_url", "name", F.posexplode(body).alias("idx", "raw_line")).select(
+        "table_name", "source_url", "name", (F.col("idx") + 1).alias("line"), "raw_line"
     )
 
 
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines after the header with their ``fields``, and what ``headers``
+    (source_url, name, ...) has for their file. There is one header for each file,
+    so it meets the lines here instead of being stored with each of them."""
+    rows = lines.filter("line > 1").withColumn("fields", F.split("raw_line", "\t", -1))
+    return rows.join(broadcast_if_small(headers), ["source_url", "name"])
+
+
 def table_generations(final: DataFrame) -> DataFrame:
     """Fingerprint of the landed files (directory, name and bytes) feeding
     each raw table; it changes exactly when one of its files changes,
@@ -151,14 +155,17 @@ def write_raw_tables(spark: SparkSession, fetches: DataFrame, root: str) -> list
         staged = f"{root}/raw/_lines/{uuid.uuid4().hex}"
         landed_lines(landed_contents(fetches, prefix="", final=final)).write.partitionBy("table_name").parquet(staged)
         lines = spark.read.parquet(staged)
+        names = F.transform(F.split("raw_line", "\t", -1), lambda h: F.trim(h))
+        heads = materialize(lines.filter("line = 1").select("table_name", "source_url", "name", names.alias("header")))
         headers: dict[str, list[str]] = {}
-        for r in lines.select("table_name", "header").distinct().collect():
+        for r in heads.select("table_name", "header").distinct().collect():
             cols = headers.setdefault(r.table_name, [])
             cols.extend(h for h in r.header if h not in cols and h != "")
 
         def writer(table: str, generation: str, path: str):
             def job():
-                rows = lines.filter(F.col("table_name") == table)
+                here = F.col("table_name") == table
+                rows = with_headers(lines.filter(here), heads.filter(here).drop("table_name"))
                 pos = {c: F.array_position("header", c) for c in headers.get(table, [])}
                 picked = [F.when(p > 0, F.get("fields", (p - 1).cast("int"))).alias(c) for c, p in pos.items()]
                 rows.select(
