@@ -43,7 +43,7 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
         .select("item_id", F.transform(shingles("line"), lambda x: F.xxhash64(x)).alias("hashes"))
         .select("item_id", F.array_sort(F.array_distinct("hashes")).alias("hashes"))
         .filter(F.size("hashes") > 0)
-        .withColumn("width", (F.floor(largest * (1 - containment)) + 1).cast("int"))
+        .withColumn("width", (largest - F.ceil(largest * containment) + 1).cast("int"))
         .select("item_id", F.explode(F.slice("hashes", F.lit(1), F.col("width"))).alias("shingle"))
     )
 
@@ -52,7 +52,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """Pairs of document and item with ``n_shingles`` of the item, ``n_found``
     of them in the document, and ``containment``, their ratio."""
     by_shingle = item_sketches(items, containment).groupBy("shingle").agg(F.collect_set("item_id").alias("item_ids"))
-    candidates = (
+    candidates = settled(
         docs.select("doc_id", word_line(F.col("text")).alias("line"))
         .select("doc_id", F.explode(shingles("line")).alias("shingle"))
         .select("doc_id", F.xxhash64("shingle").alias("shingle"))
@@ -62,8 +62,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     )
     found = F.size(F.array_intersect("doc_shingles", "item_shingles"))
     wanted = candidates.join(item_shingles(items), "item_id")
+    # Few documents are candidates, and only their texts meet the items.
+    ids = broadcast_if_small(candidates.select("candidate").distinct())
     return (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("candidate")), "left_semi")
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("candidate")))
         .select("doc_id", "item_id", "n_shingles", "item_shingles", word_line(F.col("text")).alias("line"))
         .withColumn("doc_shingles", shingles("line"))
