@@ -103,6 +103,24 @@ def test_repeated_lines(spark):
     }
 
 
+def test_repeated_lines_by_brute_force(spark):
+    rng = random.Random(12)
+    lines = ["a", "b ", "\tb", "c\r", "", " ", "d"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)]
+    texts += ["\n".join(f"{i % 50_000} x" for i in range(start, start + 200_000)) for start in (0, 100)]
+    seen, expected = set(), []
+    for text in texts:
+        found = [x.strip(" \t\r\x0b\x0c") for x in text.split("\n")]
+        gone = set()
+        for i, pair in enumerate(zip(found, found[1:])):
+            if pair in seen and any(pair):
+                gone |= {i, i + 1}
+            seen.add(pair)
+        expected.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+    docs = spark.createDataFrame([(i, t, None, "", "") for i, t in enumerate(texts)], DOCS)
+    assert [r["text"] for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_a_long_line_is_a_run_of_its_own(spark):
     long = "This line is long enough to be a passage of its own in any text."
     rows = [(i, t, None, "", "") for i, t in enumerate([f"a\n{long}\nb", f"c\n {long}\nd", long, f"{long}\ne\n{long}", "short", "short"])]

@@ -15,7 +15,7 @@ are never removed alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.groups import SALTS
@@ -26,16 +26,27 @@ RUN_LINES = 2
 LONE_CHARS = 50
 
 
+def without_ends(line: Column) -> Column:
+    """``line`` without the ASCII white space at its ends."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """The windows of each document: doc_id, ``at`` (its first line, from 0),
     ``n_lines``, ``fingerprint`` and ``window``, which also covers the lines
     around it. Long lines are windows too."""
-    texts = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("texts"))
+    texts = docs.select("doc_id", F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), without_ends).alias("texts"))
     blank = F.xxhash64(F.lit(""))
+
+    def window(at: Column) -> Column:
+        around = F.slice("lines", at + 1, run_lines)
+        return F.struct(at.alias("at"), around.alias("around"))
+
+    # Small rows are made before they are dealt out, so that none carries the whole text.
     runs = (
-        texts.select("doc_id", F.transform("texts", lambda x: F.xxhash64(F.trim(x))).alias("lines")).filter(F.size("lines") >= run_lines)
-        .select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - run_lines)).alias("at"))
-        .select("doc_id", "at", F.slice("lines", F.col("at") + 1, run_lines).alias("around"))
+        texts.select("doc_id", F.transform("texts", lambda x: F.xxhash64(x)).alias("lines")).filter(F.size("lines") >= run_lines)
+        .select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - run_lines), window)).alias("w"))
+        .select("doc_id", "w.at", "w.around")
         .filter(F.exists("around", lambda x: x != blank))
         .select(
             "doc_id", "at", F.lit(run_lines).alias("n_lines"), F.array_min("around").alias("fingerprint"),
@@ -43,8 +54,8 @@ def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
         )
     )
     lone = (
-        texts.select("doc_id", F.posexplode("texts").alias("at", "line")).filter(F.length(F.trim("line")) >= LONE_CHARS)
-        .select("doc_id", "at", F.lit(1).alias("n_lines"), F.xxhash64(F.trim("line")).alias("fingerprint"))
+        texts.select("doc_id", F.posexplode("texts").alias("at", "line")).filter(F.length("line") >= LONE_CHARS)
+        .select("doc_id", "at", F.lit(1).alias("n_lines"), F.xxhash64("line").alias("fingerprint"))
         .withColumn("window", F.struct(F.lit(0).cast("long").alias("place"), F.col("fingerprint").alias("lines")))
     )
     return runs.unionByName(lone)
@@ -74,8 +85,8 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFr
     return (
         docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
         .select("doc_id", "gone", lines.alias("lines"))
-        .withColumn("left", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
-            F.filter("lines", lambda x, i: ~F.array_contains("gone", i))))
+        .withColumn("stay", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
+        .withColumn("left", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform("stay", lambda i: F.get("lines", i))))
         .select(
             "doc_id",
             F.array_join("left", "\n").alias("text"),
