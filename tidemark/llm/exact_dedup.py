@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.steps import broadcast_if_small, settled
+from tidemark.llm.steps import broadcast_if_small, quoted, settled
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Parts over which the copies of one text are spread.
@@ -62,7 +62,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     body = F.regexp_replace(F.coalesce("row.text", F.lit("")), WHITE_SPACE, " ")
     same = F.col("row.doc_id").eqNullSafe(F.col("at_id")) & (F.sha2(body, 256) == F.col("at_sha"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"))
     stay = rows.join(broadcast_if_small(changes), same, "left_anti").select("row.*")
     repeated = changes.filter("kept")
     if repeated.isEmpty():

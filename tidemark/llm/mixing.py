@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.steps import broadcast_if_small, settled
+from tidemark.llm.steps import broadcast_if_small, quoted, settled
 
 LEVELS = ("domain", "lang", "source")
 #: Ranges of the seeded order in which tokens are summed before documents are.
@@ -98,7 +98,7 @@ def mix(docs: DataFrame, weights: Mapping = WEIGHTS, total: float | None = None,
     named ``mix_epoch`` is replaced."""
     columns = [c for c in docs.columns if c != "mix_epoch"]
     order = F.xxhash64(F.lit(seed), F.col("row.doc_id"))
-    rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row")).select(
+    rows = docs.select(F.struct(*quoted(columns)).alias("row")).select(
         "row",
         length_domain(F.col("row.text")).alias("domain"),
         F.col("row.lang").alias("lang"),
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, weights: Mapping = WEIGHTS, total: float | None = None,
         F.floor(order / F.lit(2.0**64 / RANGES)).cast("int").alias("range"),
     ).filter("tokens > 0")
     small = rows.select(*LEVELS, "range", "place", "tokens")
-    ranges = settled(small.groupBy(*LEVELS, "range").agg(F.sum("tokens").alias("tokens")).coalesce(1))
+    ranges = settled(small.groupBy(*LEVELS, "range").agg(F.sum("tokens").alias("tokens")))
     leaves = ranges.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(leaves, weights, total, max_epochs)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.streaming.workspace import work_root
@@ -19,6 +19,11 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def quoted(names: list[str]) -> list[Column]:
+    """Columns by name, whatever characters the names have."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
 #: Python lets go of a plan about a second late, and Spark of what the plan
 #: holds one collection after that.
 RELEASE_ROUNDS, RELEASE_SECONDS = 3, 1.5
