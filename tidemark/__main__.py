@@ -11,7 +11,10 @@ from __future__ import annotations
 import argparse
 import importlib
 
-JOB_MODULES = ("answers", "quality", "catalog", "revisions", "acquisition", "sketches", "streams", "layers")
+JOB_MODULES = (
+    "answers", "quality", "catalog", "revisions", "sync", "acquisition", "versions", "refresh", "lookup_files", "feeds", "overviews",
+    "sketches", "streams", "layers",
+)
 
 
 def find_job(name: str):
