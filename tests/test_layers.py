@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.plans.acquisition import FetchReplay
-from tidemark.plans.layers import clean_raw_facts, write_raw_tables
+from tidemark.plans.layers import clean_raw_facts, run_all_layers, write_raw_tables
 
 
 def test_generations_follow_changes(spark, sf0001, scratch_dir):
@@ -43,3 +43,10 @@ def test_generations_follow_changes(spark, sf0001, scratch_dir):
             assert spark.read.parquet(out).count() == n
             assert os.path.isdir(f"{path}/_clean_progress")
             break
+
+
+def test_a_second_run_adds_nothing(spark, sf0001, scratch_dir):
+    first = {(r["layer"], r["table_name"]): r["rows"] for r in run_all_layers(spark, sf0001, root=scratch_dir).collect()}
+    again = {(r["layer"], r["table_name"]): r["rows"] for r in run_all_layers(spark, sf0001, root=scratch_dir).collect()}
+    assert again == first and first["answers", "data_files_answers"] > 0
+    assert first["clean", "data_files_clean"] <= first["raw", "data_files_raw"]

@@ -53,17 +53,6 @@ def clean_observation_rows(raw: DataFrame, keep: tuple[str, ...] = ("source_file
     return expect_or_drop(typed_observations(raw, keep), OBSERVATION_RULES)
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
-    """Raw observation lines of the current file. The equality is on the raw
-    column, so it is pushed into the Parquet scan."""
-    return raw.filter(F.col("source_file") == CURRENT_FILE)
-
-
-def alldata_rows(raw: DataFrame) -> DataFrame:
-    """Raw observation lines of the full-history file."""
-    return raw.filter(F.col("source_file") == ALLDATA_FILE)
-
-
 def strip_column_names(df: DataFrame) -> DataFrame:
     """Strip outer spaces from column names; case is kept."""
     return df.toDF(*[c.strip(" ") for c in df.columns])

@@ -13,11 +13,6 @@ from tidemark.operators.ranking import yearly_sums as sum_by_year
 from tidemark.plans import inputs
 from tidemark.plans.catalog import merge_series_catalog
 
-BEST_YEAR_COLUMNS = (
-    "series_id", "best_year", "value", "sector_name", "measure_text",
-    "footnote", "class_text", "duration_text", "seasonal",
-)
-
 
 def label_best_years(
     winners: DataFrame, series: DataFrame, pairs: dict[str, DataFrame], seasonal_key: str

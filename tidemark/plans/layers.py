@@ -32,6 +32,7 @@ from tidemark.operators.ranking import top_with_ties, yearly_sums
 from tidemark.plans.acquisition import FetchReplay, landed_contents
 from tidemark.plans.answers import label_best_years
 from tidemark.plans.catalog import SERIES_ATTRIBUTES
+from tidemark.plans.refresh import Layers, refresh
 from tidemark.sources.json_documents import document_fields
 from tidemark.sources.tables import materialize, read_table, register_table, replace_table, table_path
 from tidemark.streaming.incremental import (
@@ -263,22 +264,20 @@ def run_all_layers(
     last_year: int = 2018,
     series_id: str = "PXU850001300000001",
     period: str = "Q01",
+    root: str | None = None,
 ) -> DataFrame:
-    """Run raw, cleaned and answer layers in order into a fresh folder and
-    return the row count of every table written."""
-    root = fresh_folder(spark, "all_layers")
+    """Run raw, cleaned and answer layers in order and return the row count of
+    every table. ``root`` is where they live, a fresh folder if none is given. A
+    later run in the same place continues from the last one, and adds no rows
+    unless there are new ones."""
+    root = root or fresh_folder(spark, "all_layers")
     counts = []
 
-    # Raw layer: landed files and API documents; each raw data-file table
-    # is cleaned inside its own generation folder.
-    streams = []
-    for t, p in write_raw_tables(spark, read_table(spark, tables_dir, "fetches"), root):
-        counts.append(("raw", t, p))
-        if t.startswith("px_data_"):
-            query, out = start_clean_raw_facts(spark, p)
-            streams.append(query)
-            counts.append(("clean", f"{t}_clean", out))
-    await_all(streams)
+    # Raw layer: landed files and API documents. Each version of a data file is
+    # loaded, cleaned and answered once, each layer from the one before.
+    fetches = read_table(spark, tables_dir, "fetches")
+    counts += [("raw", t, p) for t, p in write_raw_tables(spark, fetches, root)]
+    refresh(spark, fetches, f"{root}/mirrored")
     counts.append(("raw", "population_raw", write_population_raw(spark, read_table(spark, tables_dir, "population_docs"), root)))
 
     # Cleaned layer: facts incrementally, catalog and lookups replaced.
@@ -286,15 +285,10 @@ def run_all_layers(
     run_clean_facts(spark, table_path(tables_dir, "observations"), facts)
     for name in ("pr_data_current", "pr_data_alldata"):
         counts.append(("clean", name, facts.table(name)))
-    series_path = f"{root}/clean/pr_series"
-    writes = [lambda: clean_series_rows(read_table(spark, tables_dir, "series")).write.parquet(series_path)]
-    counts.append(("clean", "pr_series", series_path))
-    lookup_paths = {}
-    for table in LOOKUPS:
-        path = f"{root}/clean/{table}"
-        writes.append(lambda t=table, p=path: clean_lookup_rows(read_table(spark, tables_dir, t)).write.parquet(p))
-        lookup_paths[table] = path
-        counts.append(("clean", table, path))
+    replaced = {"pr_series": clean_series_rows(read_table(spark, tables_dir, "series"))}
+    replaced |= {t: clean_lookup_rows(read_table(spark, tables_dir, t)) for t in LOOKUPS}
+    paths: dict[str, str] = {}
+    writes = [lambda t=t, rows=rows: paths.update({t: replace_table(rows, f"{root}/clean/{t}")}) for t, rows in replaced.items()]
     pop_path = f"{root}/clean/population"
     writes.append(
         lambda: run_population(
@@ -303,6 +297,7 @@ def run_all_layers(
     )
     counts.append(("clean", "population", pop_path))
     run_concurrently(writes)
+    counts += [("clean", t, paths[t]) for t in replaced]
 
     # Keyed tables, upserted: the current catalog row per series and the
     # current value per observation key.
@@ -333,8 +328,8 @@ def run_all_layers(
     # Answer layer, read from the cleaned tables.
     current = read_clean_facts(spark, facts).filter(F.col("source_file") == CURRENT_FILE)
     winners = top_with_ties(yearly_sums(current)).drop("rows")
-    pairs = {t: code_label(spark.read.parquet(p), t) for t, p in lookup_paths.items()}
-    best = label_best_years(winners, spark.read.parquet(series_path), pairs, "sector_code")
+    pairs = {t: code_label(spark.read.parquet(paths[t]), t) for t in LOOKUPS}
+    best = label_best_years(winners, spark.read.parquet(paths["pr_series"]), pairs, "sector_code")
     best_path = f"{root}/answers/pr_data_best_year"
     best_path = replace_table(best, best_path)
     counts.append(("answers", "pr_data_best_year", best_path))
@@ -361,4 +356,9 @@ def run_all_layers(
         return job
 
     run_concurrently([register_and_count(i, *c) for i, c in enumerate(counts)])
-    return reduce(DataFrame.unionByName, [summaries[i] for i in range(len(counts))])
+    mirrored = Layers(spark, f"{root}/mirrored")
+    landed = [
+        mirrored.current(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), F.lit(f"data_files_{table}").alias("table_name"), "rows")
+        for layer, table in (("raw", "raw"), ("clean", "clean"), ("answers", "answers"))
+    ]
+    return reduce(DataFrame.unionByName, [*[summaries[i] for i in range(len(counts))], *landed])
