@@ -1,8 +1,8 @@
 -- Each successful download against the bytes landed by the directory's last earlier successful run.
-WITH fetches AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM main.fetches),
+WITH downloads AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM fetches),
 runs AS (
   SELECT source_url, run_id, min(fetched_at) AS started, bool_and(status = 200) AS ok
-  FROM fetches GROUP BY source_url, run_id
+  FROM downloads GROUP BY source_url, run_id
 ),
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY source_url ORDER BY started, run_id) AS seq FROM runs
@@ -17,7 +17,7 @@ state AS (
   SELECT run_id, name, content FROM (
     SELECT f.run_id, f.name, f.content,
            row_number() OVER (PARTITION BY f.run_id, f.name ORDER BY f.fetch_id DESC) AS rn
-    FROM fetches f JOIN ordered o ON o.run_id = f.run_id
+    FROM downloads f JOIN ordered o ON o.run_id = f.run_id
     WHERE o.ok AND f.status = 200) t
   WHERE rn = 1
 ),
@@ -26,14 +26,14 @@ detect AS (
          CASE WHEN s.name IS NULL THEN 'new'
               WHEN s.content IS DISTINCT FROM f.content THEN 'changed'
               ELSE 'unchanged' END AS action
-  FROM fetches f JOIN prev p ON p.run_id = f.run_id
+  FROM downloads f JOIN prev p ON p.run_id = f.run_id
   LEFT JOIN state s ON s.run_id = p.prev_ok AND s.name = f.name
   WHERE f.status = 200
 ),
 stale AS (
   SELECT p.run_id, p.source_url, s.name
   FROM prev p JOIN state s ON s.run_id = p.prev_ok
-  WHERE NOT EXISTS (SELECT 1 FROM fetches f WHERE f.run_id = p.run_id AND f.name = s.name)
+  WHERE NOT EXISTS (SELECT 1 FROM downloads f WHERE f.run_id = p.run_id AND f.name = s.name)
 ),
 final AS (
   SELECT o.source_url, s.name, s.content,

@@ -1,5 +1,5 @@
 -- The directory mirror run by run from listing pages and their downloads.
-WITH fetches AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM main.fetches),
+WITH downloads AS (SELECT * REPLACE (coalesce(content, ''::BLOB) AS content) FROM fetches),
 visible AS (
   SELECT page_id, run_id, listing_url, status,
          regexp_replace(html, '(?is)<!--.*?(-->|$)|<script[\s/>].*?(</script\s*>|$)', ' ', 'g') AS html
@@ -48,7 +48,7 @@ got AS (
   SELECT run_id, name, content FROM (
     SELECT run_id, name, content,
            row_number() OVER (PARTITION BY run_id, name ORDER BY fetch_id DESC) AS rn
-    FROM fetches WHERE status = 200) t
+    FROM downloads WHERE status = 200) t
   WHERE rn = 1
 ),
 run_files AS (
