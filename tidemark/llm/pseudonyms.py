@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import warnings
 from collections.abc import Callable
 
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.shipping import ship_package
 
-#: Session setting with the key. The default only suits trials.
+#: Session setting with the key. Without it a public one is used, which only suits trials.
 KEY_SETTING, TRIAL_KEY = "spark.tidemark.pseudonymKey", "trial"
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,9 +41,14 @@ NUMBER = re.compile(
     r"|(?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|\(\d{3}\) \d{3}-\d{4}(?!\d))"
+    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|\(\d{3}\) \d{3}-\d{4}(?!\d)"
+    r"|(?<![\w.+/-])(?:[2-9]\d\d-[2-9]\d\d-\d{4}|[2-9]\d\d\.[2-9]\d\d\.\d{4}|0[1-9]\d{1,3}[ /-]\d{6,8})(?![\w/-]|\.\d))"
     r")"
 )
+#: How numbers without a country code start.
+NATIONAL = re.compile(r"0[1-9]|[2-9]\d\d[.-][2-9]")
+#: Date formats by their separator. A date that fits the first is never read as the second.
+DATE_FORMS = {"-": ["%Y-%m-%d"], ".": ["%d.%m.%Y"], "/": ["%m/%d/%Y", "%d/%m/%Y"]}
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -125,15 +131,26 @@ def _ip(text: str, key: bytes) -> str:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def day_of(text: str) -> tuple[int, str] | None:
+    """The day number and format of a date in the calendar."""
+    for form in DATE_FORMS[next(c for c in text if c not in DIGITS)]:
+        try:
+            return dt.datetime.strptime(text, form).toordinal(), form
+        except ValueError:
+            pass
+    return None
+
+
 def _date(text: str, key: bytes) -> str:
-    form = "%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text else "%m/%d/%Y"
-    try:
-        day = dt.datetime.strptime(text, form).toordinal()
-    except ValueError:
+    found = day_of(text)
+    if not found or not FIRST_DAY <= found[0] <= LAST_DAY:
         return text
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return text
-    return dt.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).strftime(form)
+    day, form = found
+    while True:
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        new = dt.date.fromordinal(day).strftime(form)
+        if day_of(new) == (day, form):  # readers must see the same format in it
+            return new
 
 
 def _ssn(text: str, key: bytes) -> str:
@@ -150,9 +167,12 @@ def _ssn(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = m[0] if (m := re.match(r"\+\d{1,3}(?=[ .(-])", text)) else ""
-    digits = re.sub(r"\D", "", text[len(country) :])
-    return country + put_digits(text[len(country) :], permute_text(digits, key, "phone"))
+    start = m[0] if (m := re.match(r"\+\d{1,3}(?=[ .(-])|0", text)) else ""
+    rest = text[len(start) :]
+    while True:
+        rest = put_digits(rest, permute_text(re.sub(r"\D", "", rest), key, "phone"))
+        if text[0] not in DIGITS or NATIONAL.match(start + rest):
+            return start + rest
 
 
 def _email(text: str, key: bytes) -> str:
@@ -241,5 +261,8 @@ def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal numbers and dates replaced."""
     ship_package(spark)
-    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: everyone who knows the trial key can undo these pseudonyms")
+        key = TRIAL_KEY
     return pseudonymise_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)

@@ -3,10 +3,11 @@
 The lexicon is learned from labelled documents: a term is a word, or a stem
 that many words begin with, which occurs almost only in texts marked as toxic.
 Terms form a trie, and a Levenshtein automaton that walks it with a word finds
-terms up to one edit away. How much such a near match counts is learned as well.
+terms up to one edit away. How much such a near match counts is learned for each
+term: less where ordinary words are spelled almost like it.
 
-Each occurrence is weighed by the words around it: inside quotation marks, or
-next to words that report speech, it counts less. The score is the chance that
+Each occurrence is weighed by the words around it: between two quotation marks of
+one line, or next to words that report speech, it counts less. The score is the chance that
 at least one occurrence is abuse. Null and empty texts score as texts without
 any term, just above 0."""
 
@@ -33,6 +34,8 @@ STEMS, SUPPORT = (4, 8), 8
 PURITY = 0.9
 #: Terms shorter than this must be spelled right.
 FUZZY_LENGTH = 5
+#: Weight of a near match that no labelled text shows, and the texts it counts for.
+NEAR, NEAR_TEXTS = 0.75, 2
 #: Weight of an occurrence that is quoted or reported.
 QUOTED = 0.4
 #: Words about speech that mark a report instead of an attack.
@@ -42,6 +45,7 @@ REPORTING = frozenset(
 END = "$"
 NO_TERM = 0.01
 _WORD = re.compile(r"\w+")
+_WORD_OR_MARK = re.compile(r'\w+|["\n]')
 _QUOTES = str.maketrans("“”„«»‟", '""""""')
 
 
@@ -58,7 +62,8 @@ def trie_of(terms: Iterable[str]) -> dict:
 
 def nearest_term(trie: dict, word: str) -> tuple[str, int] | None:
     """The term that ``word`` spells with the fewest edits, at most one, and
-    that number. Terms without an end mark match the start of a word."""
+    that number. Two neighbouring letters that changed places are one edit.
+    Terms without an end mark match the start of a word."""
     word += END
     best: tuple[str, int] | None = None
     # A state is a trie node, the letters of the word read so far and the edits spent.
@@ -66,20 +71,24 @@ def nearest_term(trie: dict, word: str) -> tuple[str, int] | None:
     seen = set()
     while states:
         node, at, edits = states.pop()
-        if (id(node), at, edits) in seen or best and edits >= best[1]:
+        if (id(node), at, edits) in seen or best and edits > best[1]:
             continue
         seen.add((id(node), at, edits))
         term = node.get("")
         if term is not None and (not edits or len(term.rstrip(END)) >= FUZZY_LENGTH):
-            best = (term, edits)
+            # Of several terms as near, the first by letters counts.
+            best = min(best, (term, edits), key=lambda b: (b[1], b[0])) if best else (term, edits)
             if not edits:
                 return best
         letter = word[at] if at < len(word) else ""
         if letter and letter in node:
             states.append((node[letter], at + 1, edits))
-        if not edits and at:  # the first letter is never the misspelled one
+        if not edits:
             if letter and letter != END:
                 states.append((node, at + 1, 1))
+                after = word[at + 1]
+                if after != END and letter in node.get(after, ()):
+                    states.append((node[after][letter], at + 2, 1))
             for other, below in node.items():
                 if other and other != END:
                     states.append((below, at, 1))
@@ -88,47 +97,66 @@ def nearest_term(trie: dict, word: str) -> tuple[str, int] | None:
     return best
 
 
+def words_and_quotes(text: str) -> tuple[list[str], set[int]]:
+    """The words of ``text``, and which of them stand between quotation marks."""
+    words: list[str] = []
+    quoted: set[int] = set()
+    opened = None
+    for token in _WORD_OR_MARK.findall(text.translate(_QUOTES)):
+        if token == "\n":
+            opened = None
+        elif token != '"':
+            words.append(token)
+        elif opened is None:
+            opened = len(words)
+        else:
+            quoted.update(range(opened, len(words)))
+            opened = None
+    return words, quoted
+
+
 @dataclass
 class ToxicityModel:
-    """``terms`` with their share of toxic texts; ``fuzzy``, that share for
-    words one edit away from a term."""
+    """``terms`` with their share of toxic texts; ``near``, that share for words
+    one edit away from a term, where it was learned."""
 
     terms: dict[str, float]
-    fuzzy: float = 0.75
+    near: dict[str, float] = field(default_factory=dict)
     _trie: dict | None = None
     _known: dict = field(default_factory=dict)
 
     def __getstate__(self):
-        return {"terms": self.terms, "fuzzy": self.fuzzy, "_trie": None, "_known": {}}
+        return {"terms": self.terms, "near": self.near, "_trie": None, "_known": {}}
 
-    def match(self, word: str) -> tuple[float, int] | None:
-        """Weight and edits of a word, if it spells a term."""
+    def match(self, word: str) -> tuple[str, int] | None:
+        """The term that a word spells, and the edits."""
         if word in self._known:
             return self._known[word]
         if self._trie is None:
             self._trie = trie_of(self.terms)
         if len(self._known) > 500_000:
             self._known.clear()
-        found = nearest_term(self._trie, word)
-        out = found and (self.terms[found[0]] * (self.fuzzy if found[1] else 1.0), found[1])
-        self._known[word] = out
-        return out
+        self._known[word] = found = nearest_term(self._trie, word)
+        return found
+
+    def weight(self, term: str, edits: int) -> float:
+        return self.terms[term] * (self.near.get(term, NEAR) if edits else 1.0)
+
+    def near_terms(self, text: str | None) -> list[str]:
+        """The terms that a text only has misspelled; none if it has others too."""
+        found = {m for w in set(_WORD.findall((text or "").lower())) if (m := self.match(w))}
+        return sorted({term for term, _ in found}) if all(edits for _, edits in found) else []
 
     def score(self, text: str | None) -> float:
-        text = (text or "").lower()
-        hits = {w: m for w in set(_WORD.findall(text)) if (m := self.match(w))}
+        words, quoted = words_and_quotes((text or "").lower())
+        hits = {w: self.weight(*m) for w in set(words) if (m := self.match(w))}
         if not hits:
             return NO_TERM
         innocent = 1 - NO_TERM
-        text = text.translate(_QUOTES)
-        spans = [m.span() for m in _WORD.finditer(text)]
-        for i, (start, end) in enumerate(spans):
-            if (hit := hits.get(text[start:end])) is None:
-                continue
-            near = {text[a:b] for a, b in spans[max(0, i - 4) : i + 3]}
-            line = text.rfind("\n", 0, start) + 1
-            quoted = text.count('"', line, start) % 2 == 1 and '"' in text[end : end + 200]
-            innocent *= 1 - hit[0] * (QUOTED if quoted or near & REPORTING else 1.0)
+        for i, word in enumerate(words):
+            if (weight := hits.get(word)) is not None:
+                reported = i in quoted or not REPORTING.isdisjoint(words[max(0, i - 4) : i + 3])
+                innocent *= 1 - weight * (QUOTED if reported else 1.0)
         return 1 - innocent
 
 
@@ -180,16 +208,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityMod
     )
     model = ToxicityModel(choose_terms({r["stem"]: (r["n"], r["toxic"]) for r in counts.collect()}))
 
-    @F.pandas_udf("boolean")
-    def only_fuzzy(text: pd.Series) -> pd.Series:
-        def test(t: str | None) -> bool:
-            found = [m for w in set(_WORD.findall((t or "").lower())) if (m := model.match(w))]
-            return bool(found) and all(edits for _, edits in found)
-
-        return text.map(test)
+    @F.pandas_udf("array<string>")
+    def near_terms(text: pd.Series) -> pd.Series:
+        return text.map(model.near_terms)
 
-    near = texts.filter(only_fuzzy("text")).agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    return ToxicityModel(model.terms, (near["toxic"] + 1.5) / (near["n"] + 2))
+    near = texts.select("toxic", F.explode(near_terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    shares = {r["term"]: (r["toxic"] + NEAR * NEAR_TEXTS) / (r["n"] + NEAR_TEXTS) for r in near.collect()}
+    return ToxicityModel(model.terms, shares)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
