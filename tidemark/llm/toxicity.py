@@ -60,6 +60,23 @@ def trie_of(terms: Iterable[str]) -> dict:
     return root
 
 
+def parts_of(terms: Iterable[str]) -> tuple[set[str], set[str]]:
+    """Letters 1 and 2 of all terms, and letters 4 to 6 of those that may be
+    misspelled, end marks included. One edit leaves one of the two whole."""
+    return {t[:2] for t in terms}, {t[3:6] for t in terms if len(t.rstrip(END)) >= FUZZY_LENGTH}
+
+
+def may_match(parts: tuple[set[str], set[str]], word: str) -> bool:
+    """False for most words that are more than one edit from all terms."""
+    starts, middles = parts
+    word += END
+    # Stems of five letters have only two in the middle.
+    return (
+        word[:2] in starts or word[3:6] in middles or word[2:5] in middles or word[4:7] in middles
+        or word[3:5] in middles or word[2:4] in middles or word[4:6] in middles
+    )
+
+
 def nearest_term(trie: dict, word: str) -> tuple[str, int] | None:
     """The term that ``word`` spells with the fewest edits, at most one, and
     that number. Two neighbouring letters that changed places are one edit.
@@ -123,20 +140,21 @@ class ToxicityModel:
     terms: dict[str, float]
     near: dict[str, float] = field(default_factory=dict)
     _trie: dict | None = None
+    _parts: tuple | None = None
     _known: dict = field(default_factory=dict)
 
     def __getstate__(self):
-        return {"terms": self.terms, "near": self.near, "_trie": None, "_known": {}}
+        return {"terms": self.terms, "near": self.near, "_trie": None, "_parts": None, "_known": {}}
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The term that a word spells, and the edits."""
         if word in self._known:
             return self._known[word]
         if self._trie is None:
-            self._trie = trie_of(self.terms)
+            self._trie, self._parts = trie_of(self.terms), parts_of(self.terms)
         if len(self._known) > 500_000:
             self._known.clear()
-        self._known[word] = found = nearest_term(self._trie, word)
+        self._known[word] = found = nearest_term(self._trie, word) if may_match(self._parts, word) else None
         return found
 
     def weight(self, term: str, edits: int) -> float:
@@ -148,10 +166,11 @@ class ToxicityModel:
         return sorted({term for term, _ in found}) if all(edits for _, edits in found) else []
 
     def score(self, text: str | None) -> float:
-        words, quoted = words_and_quotes((text or "").lower())
-        hits = {w: self.weight(*m) for w in set(words) if (m := self.match(w))}
+        text = (text or "").lower()
+        hits = {w: self.weight(*m) for w in set(_WORD.findall(text)) if (m := self.match(w))}
         if not hits:
             return NO_TERM
+        words, quoted = words_and_quotes(text)
         innocent = 1 - NO_TERM
         for i, word in enumerate(words):
             if (weight := hits.get(word)) is not None:
